@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side table (in rows) that is shipped to every executor instead of shuffling
@@ -20,15 +20,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_side_table(big: DataFrame, side: DataFrame, on: Sequence[str] | str, how: str,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_side_table(big: DataFrame, side: DataFrame, on: Sequence[str] | str | Column,
+                    how: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` to ``side``, broadcasting ``side`` only when its size is proven small.
 
     ``side`` is materialized and counted first. Within the bound it is broadcast, so the
     large side is neither shuffled nor sorted; beyond it the join falls back to a normal
-    shuffle join (with adaptive skew handling on the large side).
+    shuffle join (with adaptive skew handling on the large side). ``on`` is a key list,
+    a condition, or a function building the condition from the materialized side table.
     """
     side = materialize(side)
     if side.count() <= max_broadcast_rows:
         side = F.broadcast(side)
-    return big.join(side, on=list(on) if not isinstance(on, str) else on, how=how)
+    if not isinstance(on, (str, Column)):
+        on = on(side) if callable(on) else list(on)
+    return big.join(side, on=on, how=how)
+
+
+def null_safe_keys(big: DataFrame, keys: Sequence[str], prefix: str = "_side_"):
+    """Join condition builder matching ``keys`` with NULL equal to NULL.
+
+    Use with a side table whose key columns are renamed with ``prefix``; returns a
+    function of the materialized side table, as ``join_side_table`` expects.
+    """
+    def condition(side: DataFrame) -> Column:
+        cond = None
+        for k in keys:
+            c = big[k].eqNullSafe(side[f"{prefix}{k}"])
+            cond = c if cond is None else cond & c
+        return cond
+    return condition
