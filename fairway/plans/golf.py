@@ -172,7 +172,8 @@ def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
     from fairway.session import shared_dir
 
     table = player_season_stats_frame(spark, root)
-    published = publish(table, shared_dir(spark, "fairway", "published"), "player_season_stats")
+    published = publish(table, shared_dir(spark, "fairway", "published"), "player_season_stats",
+                        csv_order=["season", "player_id"])
     return spark.read.parquet(published.parquet_path)
 
 
@@ -182,7 +183,8 @@ def course_difficulty(spark: SparkSession, root: str) -> DataFrame:
     from fairway.session import shared_dir
 
     table = course_difficulty_frame(spark, root)
-    published = publish(table, shared_dir(spark, "fairway", "published"), "course_difficulty")
+    published = publish(table, shared_dir(spark, "fairway", "published"), "course_difficulty",
+                        csv_order=["course"])
     return spark.read.parquet(published.parquet_path)
 
 

@@ -83,16 +83,20 @@ def write_single_csv(df: DataFrame, csv_path: str, staging_path: str) -> None:
     fs.delete(staging, True)
 
 
-def publish(df: DataFrame, out_dir: str, name: str) -> Published:
+def publish(df: DataFrame, out_dir: str, name: str,
+            csv_order: list[str] | None = None) -> Published:
     """Publish ``df`` as ``<out_dir>/<name>.parquet`` and ``<out_dir>/<name>.csv``.
 
-    The table is computed once, into Parquet; the CSV is exported from that Parquet.
+    The table is computed once, into Parquet; the CSV is exported from that Parquet,
+    sorted by ``csv_order`` inside its single task so that reruns give the same file.
     """
     out_dir = out_dir.rstrip("/")
     parquet_path = f"{out_dir}/{name}.parquet"
     csv_path = f"{out_dir}/{name}.csv"
     write_parquet(df, parquet_path)
     stored = df.sparkSession.read.parquet(parquet_path)
+    if csv_order:
+        stored = stored.coalesce(1).sortWithinPartitions(*csv_order)
     write_single_csv(stored, csv_path, f"{out_dir}/_staging_{name}_csv")
     return Published(name, parquet_path, csv_path)
 
