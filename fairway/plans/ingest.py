@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fairway.plans.golf import build_course_difficulty, build_player_season_stats, clean
 from fairway.plans.quality import build_cleaning_row_audit
+from fairway.schema import raw_column_names
 from fairway.session import shared_dir
 from fairway.sources import results_csv
 from fairway.sources.publish import publish, read_published_csv, write_parquet
@@ -25,21 +26,33 @@ def results_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_delivery(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write good lines as a typed results table and bad lines to a quarantine.
+    """Judge every data line and write good and bad lines in one pass.
 
-    Returns the quarantine (file, line number, reason, raw text) as written. The good
-    and bad line counts are logged.
+    The lines are parsed once and written to ``<out_dir>/validated.parquet``,
+    partitioned by ``status``: ``status=good`` is the typed results table and
+    ``status=bad`` the quarantine (file, line number, reason and raw text, plus whatever
+    fields could be read). The good and bad line counts are logged. Returns the
+    quarantine.
     """
     spark = lines.sparkSession
     judged = results_csv.validate_lines(lines)
-    good_path, bad_path = f"{out_dir}/results.parquet", f"{out_dir}/quarantine.parquet"
-    write_parquet(judged.where(F.col("reason").isNull()).drop(
-        "reason", "line", *results_csv.FILLER_COLUMNS), good_path)
-    write_parquet(judged.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", "line"), bad_path)
-    good, bad = spark.read.parquet(good_path), spark.read.parquet(bad_path)
-    log.info("delivery validated: %d good lines, %d bad lines", good.count(), bad.count())
-    return bad
+    status = F.when(F.col("reason").isNull(), "good").otherwise("bad")
+    path = f"{out_dir}/validated.parquet"
+    write_parquet(judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+                  .withColumn("status", status), path, partition_by=["status"])
+    stored = spark.read.parquet(path)
+    counts = dict(stored.groupBy("status").count().collect())
+    log.info("delivery validated: %d good lines, %d bad lines", counts.get("good", 0),
+             counts.get("bad", 0))
+    return stored.where(F.col("status") == "bad").select("file_name", "line_no", "reason",
+                                                          "line")
+
+
+def validated_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed results table of good lines written by ``validate_delivery``."""
+    stored = spark.read.parquet(f"{out_dir}/validated.parquet")
+    return stored.where(F.col("status") == "good").select(
+        *raw_column_names(include_filler=False))
 
 
 def results_csv_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -80,10 +93,21 @@ def publish_summaries(raw: DataFrame, out_dir: str) -> DataFrame:
     return spark.createDataFrame(manifest, "table_name string, format string, row_count bigint")
 
 
+def publish_from_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse delivered lines once into ``<out_dir>/_work``, then publish the summaries.
+
+    The audit, the repeated-key count and the cleaned rows all read the parsed Parquet
+    copy, so no line is parsed twice and only the needed columns are read.
+    """
+    raw_path = f"{out_dir.rstrip('/')}/_work/raw_results.parquet"
+    write_parquet(results_csv.ingest_lines(lines), raw_path)
+    return publish_summaries(lines.sparkSession.read.parquet(raw_path), out_dir)
+
+
 def publish_season_summaries(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end job: delivered CSV lines to both published summary tables."""
-    raw = results_csv.ingest_lines(result_lines(spark, root))
-    return publish_summaries(raw, shared_dir(spark, "fairway", "season_summaries"))
+    return publish_from_lines(result_lines(spark, root),
+                              shared_dir(spark, "fairway", "season_summaries"))
 
 
 def published_csv_readback(spark: SparkSession, root: str) -> DataFrame:

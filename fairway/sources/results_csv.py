@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.operators.joins import join_side_table
+from fairway.operators.partitioning import spread
 from fairway.schema import FILLER_COLUMNS, RAW_RESULT_FIELDS, raw_result_schema
 
 FIELD_COUNT = len(RAW_RESULT_FIELDS)
@@ -48,15 +49,6 @@ def _typed(text: Column, type_name: str) -> Column:
     return text
 
 
-def _problem(text: Column, type_name: str) -> Column:
-    """True when a non-empty field text is not a valid value of its column type."""
-    if type_name in ("int", "bigint"):
-        return text.isNotNull() & _typed(text, type_name).isNull()
-    if type_name == "double":
-        return text.isNotNull() & ~((text == NAN_TEXT) | text.rlike(NUMBER_TEXT))
-    return F.lit(False)
-
-
 def content_lines(lines: DataFrame) -> DataFrame:
     """Data lines of delivered files: blank lines and header lines removed.
 
@@ -70,9 +62,13 @@ def content_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (the 37 field texts, by position) and ``field_count``."""
+    """Add ``fields`` (the 37 field texts, by position) and ``field_count``.
+
+    Parsing is the CPU-heavy step, so an input read by fewer tasks than there are cores
+    is first spread over all of them.
+    """
     unquoted = F.regexp_replace("line", QUOTED_FIELD, "")
-    return lines.withColumns({
+    return spread(lines).withColumns({
         "fields": F.from_csv(F.col("line"), _TEXT_SCHEMA, CSV_PARSE_OPTIONS),
         "field_count": F.size(F.split(unquoted, ",", -1)),
     })
@@ -87,22 +83,22 @@ def typed_results(split: DataFrame, keep: list[str] | None = None,
     return split.select(*(keep or []), *cols)
 
 
-def line_problem(split: DataFrame) -> Column:
-    """First reason a line is malformed: 'field_count', 'integer', 'number', or NULL."""
-    ints = [_problem(F.col("fields")[f"f{i}"], t) for i, (_, t) in enumerate(RAW_RESULT_FIELDS)
-            if t in ("int", "bigint")]
-    nums = [_problem(F.col("fields")[f"f{i}"], t) for i, (_, t) in enumerate(RAW_RESULT_FIELDS)
-            if t == "double"]
+def line_problem(typed: DataFrame) -> Column:
+    """First reason a line is malformed: 'field_count', 'integer', 'number', or NULL.
 
-    def any_of(conds):
+    A non-empty field whose typed value is NULL is invalid for its column type; the
+    typed columns are reused, so each field is checked once.
+    """
+    def any_invalid(kinds):
         out = F.lit(False)
-        for c in conds:
-            out = out | c
+        for i, (n, t) in enumerate(RAW_RESULT_FIELDS):
+            if t in kinds:
+                out = out | (F.col("fields")[f"f{i}"].isNotNull() & F.col(n).isNull())
         return out
 
     return (F.when(F.col("field_count") != FIELD_COUNT, "field_count")
-            .when(any_of(ints), "integer")
-            .when(any_of(nums), "number"))
+            .when(any_invalid(("int", "bigint")), "integer")
+            .when(any_invalid(("double",)), "number"))
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
@@ -111,10 +107,16 @@ def ingest_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with ``reason`` (NULL for a good line) and its typed values."""
+    """Every data line with ``reason`` (NULL for a good line) and its typed values.
+
+    Filter on ``reason`` only after materializing this table: a filter placed directly
+    on it is pushed below the parse and would re-parse the line for every field.
+    """
     split = split_fields(content_lines(lines))
-    return typed_results(split.withColumn("reason", line_problem(split)),
-                         keep=["file_name", "line_no", "line", "reason"], drop_filler=False)
+    typed = typed_results(split, keep=["file_name", "line_no", "line", "fields",
+                                       "field_count"], drop_filler=False)
+    return typed.withColumn("reason", line_problem(typed)).select(
+        "file_name", "line_no", "line", "reason", *[n for n, _ in RAW_RESULT_FIELDS])
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
