@@ -63,18 +63,8 @@ PLAYER_SEASON_COLUMNS = (
 )
 
 
-def build_player_season_stats(cleaned: DataFrame,
-                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING) -> DataFrame:
-    """One row per (season, player_id) of cleaned results; a NULL id is one group.
-
-    * ``player`` is the smallest name spelling of the id (deterministic).
-    * Averages and sums skip NULLs; NaN propagates. Finish buckets count ties in full.
-    * ``sum_sg_*_rank`` ranks every row of the season; NULL sums tie in last place.
-    * ``avg_sg_*_rank`` ranks only rows with ``min_tournaments`` or more starts; the
-      other rows, and rows without a player id, get NULL (an eligible NULL-id row still
-      takes up its place). Eligible rows sort first, so no filter-and-join-back is needed.
-    * ``sg_total_prev_season`` is the player's previous *observed* season's average.
-    """
+def aggregate_player_seasons(cleaned: DataFrame) -> DataFrame:
+    """Per (season, player_id) aggregates of cleaned rows, before any window column."""
     pos = F.col("finish_position")
     aggs = [F.min("player").alias("player"), F.count(F.lit(1)).alias("tournaments_played")]
     aggs += [F.avg(f"sg_{c}").alias(f"avg_sg_{c}") for c in SG_CATEGORIES]
@@ -85,8 +75,12 @@ def build_player_season_stats(cleaned: DataFrame,
         F.count_if(pos <= 10).alias("top_10_finishes"),
         F.sum("made_cut").alias("cuts_made"),
     ]
-    per_season = cleaned.groupBy("season", "player_id").agg(*aggs)
+    return cleaned.groupBy("season", "player_id").agg(*aggs)
+
 
+def add_player_season_windows(per_season: DataFrame,
+                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING) -> DataFrame:
+    """Season ranks and the change against the previous observed season."""
     prev = previous_value("avg_sg_total", ["player_id"], "season")
     with_trend = per_season.withColumn("sg_total_prev_season", prev).withColumn(
         "sg_total_delta", F.col("avg_sg_total") - F.col("sg_total_prev_season"))
@@ -102,6 +96,21 @@ def build_player_season_stats(cleaned: DataFrame,
     return ranked.select(*PLAYER_SEASON_COLUMNS)
 
 
+def build_player_season_stats(cleaned: DataFrame,
+                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING) -> DataFrame:
+    """One row per (season, player_id) of cleaned results; a NULL id is one group.
+
+    * ``player`` is the smallest name spelling of the id (deterministic).
+    * Averages and sums skip NULLs; NaN propagates. Finish buckets count ties in full.
+    * ``sum_sg_*_rank`` ranks every row of the season; NULL sums tie in last place.
+    * ``avg_sg_*_rank`` ranks only rows with ``min_tournaments`` or more starts; the
+      other rows, and rows without a player id, get NULL (an eligible NULL-id row still
+      takes up its place). Eligible rows sort first, so no filter-and-join-back is needed.
+    * ``sg_total_prev_season`` is the player's previous *observed* season's average.
+    """
+    return add_player_season_windows(aggregate_player_seasons(cleaned), min_tournaments)
+
+
 # ------------------------------------------------------------------------ course table
 
 COURSE_COLUMNS = (

@@ -26,27 +26,23 @@ def build_session(master: str | None = None, app_name: str = "fairway",
     return builder.getOrCreate()
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get(SHARED_DIR_CONF, None) or None
-
-
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Return a folder under the cluster's shared checkpoint folder.
 
     Checkpoints, published tables and streaming state live under the folder that the
-    session names in ``spark.checkpoint.dir``. When the setting is missing, a local
-    session (tests, a laptop) gets a fresh temporary folder; a cluster session must set
-    it, because a machine-local folder is invisible to the other executors.
+    session names in ``spark.checkpoint.dir``. When the setting is missing, the folder
+    given to ``setCheckpointDir`` is used; failing both, a local session (tests, a
+    laptop) gets a fresh temporary folder, while a cluster session must set it, because
+    a machine-local folder is invisible to the other executors.
     """
-    root = _checkpoint_dir(spark)
+    sc = spark.sparkContext
+    root = spark.conf.get(SHARED_DIR_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {SHARED_DIR_CONF} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="fairway-")
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     root = root.rstrip("/")
     return "/".join([root, *parts]) if parts else root
