@@ -64,18 +64,35 @@ PLAYER_SEASON_COLUMNS = (
 
 
 def aggregate_player_seasons(cleaned: DataFrame) -> DataFrame:
-    """Per (season, player_id) aggregates of cleaned rows, before any window column."""
+    """Per (season, player_id) aggregates of cleaned rows, before any window column.
+
+    Two levels: first per (season, player_id, name spelling) with only fixed-width
+    buffers, so Spark hash-aggregates the raw rows; then the few spellings of a
+    player-season are merged and the smallest name kept. A string minimum over the raw
+    rows would force a sort of every row instead.
+    """
     pos = F.col("finish_position")
-    aggs = [F.min("player").alias("player"), F.count(F.lit(1)).alias("tournaments_played")]
-    aggs += [F.avg(f"sg_{c}").alias(f"avg_sg_{c}") for c in SG_CATEGORIES]
-    aggs += [F.sum(f"sg_{c}").alias(f"sum_sg_{c}") for c in SG_CATEGORIES]
-    aggs += [
-        F.count_if(pos == 1).alias("wins"),
-        F.count_if(pos <= 5).alias("top_5_finishes"),
-        F.count_if(pos <= 10).alias("top_10_finishes"),
-        F.sum("made_cut").alias("cuts_made"),
-    ]
-    return cleaned.groupBy("season", "player_id").agg(*aggs)
+    first = [F.count(F.lit(1)).alias("n")]
+    for c in SG_CATEGORIES:
+        first += [F.sum(f"sg_{c}").alias(f"s_{c}"), F.count(f"sg_{c}").alias(f"k_{c}")]
+    first += [F.count_if(pos == 1).alias("w"), F.count_if(pos <= 5).alias("t5"),
+              F.count_if(pos <= 10).alias("t10"), F.sum("made_cut").alias("cuts")]
+    by_spelling = cleaned.groupBy("season", "player_id", "player").agg(*first)
+
+    second = [F.min("player").alias("player"),
+              F.sum("n").alias("tournaments_played")]
+    second += [F.sum(f"s_{c}").alias(f"sum_sg_{c}") for c in SG_CATEGORIES]
+    second += [F.sum(f"k_{c}").alias(f"k_{c}") for c in SG_CATEGORIES]
+    second += [F.sum("w").alias("wins"), F.sum("t5").alias("top_5_finishes"),
+               F.sum("t10").alias("top_10_finishes"), F.sum("cuts").alias("cuts_made")]
+    merged = by_spelling.groupBy("season", "player_id").agg(*second)
+    averages = {f"avg_sg_{c}": F.when(F.col(f"k_{c}") > 0,
+                                      F.col(f"sum_sg_{c}") / F.col(f"k_{c}"))
+                for c in SG_CATEGORIES}
+    return merged.withColumns(averages).select(
+        "season", "player_id", "player", "tournaments_played",
+        *[f"avg_sg_{c}" for c in SG_CATEGORIES], *[f"sum_sg_{c}" for c in SG_CATEGORIES],
+        "wins", "top_5_finishes", "top_10_finishes", "cuts_made")
 
 
 def add_player_season_windows(per_season: DataFrame,
