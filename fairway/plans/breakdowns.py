@@ -205,3 +205,36 @@ SELECT s.player_id, min(player) AS player, count(*) AS seasons,
 FROM stats s LEFT JOIN best b ON s.player_id = b.player_id
 WHERE s.player_id IS NOT NULL GROUP BY s.player_id
 """
+
+
+def build_course_season_trend(cleaned: DataFrame) -> DataFrame:
+    """Per course and season: scoring and strokes gained, and their change against the
+    course's previous hosted season (NULL for its first season in the data)."""
+    from pyspark.sql import Window
+
+    per = course_aggregates(cleaned, ["course", "season"]).select(
+        "course", "season", "tournaments_hosted", "avg_strokes_vs_par", "avg_sg_total")
+    w = Window.partitionBy("course").orderBy("season")
+    return per.select(
+        "course", "season", "tournaments_hosted", "avg_strokes_vs_par", "avg_sg_total",
+        F.lag("season").over(w).alias("previous_season"),
+        (F.col("avg_strokes_vs_par") - F.lag("avg_strokes_vs_par").over(w)).alias(
+            "strokes_vs_par_change"),
+        (F.col("avg_sg_total") - F.lag("avg_sg_total").over(w)).alias("sg_total_change"))
+
+
+def course_season_trend(spark: SparkSession, root: str) -> DataFrame:
+    return build_course_season_trend(cleaned_results(spark, root))
+
+
+COURSE_SEASON_TREND_SQL = f"""
+WITH cleaned AS ({CLEANED_RESULTS_SQL}),
+c AS (SELECT course, season, count(DISTINCT tournament_id) AS tournaments_hosted,
+             avg(strokes - hole_par) AS avg_strokes_vs_par, avg(sg_total) AS avg_sg_total
+      FROM cleaned GROUP BY course, season)
+SELECT course, season, tournaments_hosted, avg_strokes_vs_par, avg_sg_total,
+       lag(season) OVER w AS previous_season,
+       avg_strokes_vs_par - lag(avg_strokes_vs_par) OVER w AS strokes_vs_par_change,
+       avg_sg_total - lag(avg_sg_total) OVER w AS sg_total_change
+FROM c WINDOW w AS (PARTITION BY course ORDER BY season)
+"""

@@ -60,6 +60,13 @@ def results_csv_validation(spark: SparkSession, root: str) -> DataFrame:
     return bad.select("file_name", "line_no", "reason")
 
 
+def validated_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the delivered lines and return the typed table of the good ones."""
+    out_dir = shared_dir(spark, "fairway", "validated")
+    validate_delivery(result_lines(spark, root), out_dir)
+    return validated_results(spark, out_dir)
+
+
 def log_cleaning_counts(raw: DataFrame) -> dict:
     """Log rows before and after repeated-key removal and the season filter."""
     counts = build_cleaning_row_audit(raw).first().asDict()

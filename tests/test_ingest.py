@@ -124,3 +124,12 @@ def test_publish_job_files(spark, sf0001):
     stored = spark.read.parquet(f"{out}/course_difficulty.parquet")
     back = read_published_csv(spark, f"{out}/course_difficulty.csv", schema=stored.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, stored.collect()))
+
+
+def test_validated_results_hold_the_good_lines(spark, odd):
+    good = ingest.validated_results_job(spark, odd)
+    assert good.columns == [n for n, _ in RAW_RESULT_FIELDS if n not in FILLER_COLUMNS]
+    n_good = good.count()
+    lines = pd.read_parquet(os.path.join(odd, "result_lines.parquet"))
+    rows, bad_lines = brute_force(lines)
+    assert n_good + len(bad_lines) == len(rows)

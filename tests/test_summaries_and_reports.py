@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows
 CASES = [
     (b.course_season_coverage, b.COURSE_SEASON_COVERAGE_SQL),
     (b.course_season_difficulty, b.COURSE_SEASON_DIFFICULTY_SQL),
+    (b.course_season_trend, b.COURSE_SEASON_TREND_SQL),
     (b.player_course_history, b.PLAYER_COURSE_HISTORY_SQL),
     (b.tournament_field_summary, b.TOURNAMENT_FIELD_SUMMARY_SQL),
     (b.season_overview, b.SEASON_OVERVIEW_SQL),
