@@ -96,25 +96,32 @@ def aggregate_player_seasons(cleaned: DataFrame) -> DataFrame:
 
 
 def add_player_season_windows(per_season: DataFrame,
-                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING) -> DataFrame:
-    """Season ranks and the change against the previous observed season."""
+                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING,
+                              rank_buckets: int | None = None) -> DataFrame:
+    """Season ranks and the change against the previous observed season.
+
+    Ranks sort each season in one task; when seasons hold too many player-seasons for
+    that, ``rank_buckets`` spreads each season over value ranges (same ranks).
+    """
     prev = previous_value("avg_sg_total", ["player_id"], "season")
     with_trend = per_season.withColumn("sg_total_prev_season", prev).withColumn(
         "sg_total_delta", F.col("avg_sg_total") - F.col("sg_total_prev_season"))
 
     eligible = F.col("tournaments_played") >= min_tournaments
     ranked = add_ranks(with_trend, [f"avg_sg_{c}" for c in SG_CATEGORIES], ["season"],
-                       eligible=eligible)
+                       eligible=eligible, buckets=rank_buckets)
     ranked = ranked.withColumns({
         f"avg_sg_{c}_rank": F.when(F.col("player_id").isNotNull(), F.col(f"avg_sg_{c}_rank"))
         for c in SG_CATEGORIES
     })
-    ranked = add_ranks(ranked, [f"sum_sg_{c}" for c in SG_CATEGORIES], ["season"])
+    ranked = add_ranks(ranked, [f"sum_sg_{c}" for c in SG_CATEGORIES], ["season"],
+                       buckets=rank_buckets)
     return ranked.select(*PLAYER_SEASON_COLUMNS)
 
 
 def build_player_season_stats(cleaned: DataFrame,
-                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING) -> DataFrame:
+                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING,
+                              rank_buckets: int | None = None) -> DataFrame:
     """One row per (season, player_id) of cleaned results; a NULL id is one group.
 
     * ``player`` is the smallest name spelling of the id (deterministic).
@@ -125,7 +132,8 @@ def build_player_season_stats(cleaned: DataFrame,
       takes up its place). Eligible rows sort first, so no filter-and-join-back is needed.
     * ``sg_total_prev_season`` is the player's previous *observed* season's average.
     """
-    return add_player_season_windows(aggregate_player_seasons(cleaned), min_tournaments)
+    return add_player_season_windows(aggregate_player_seasons(cleaned), min_tournaments,
+                                     rank_buckets)
 
 
 # ------------------------------------------------------------------------ course table
