@@ -24,7 +24,7 @@ from fairway.plans.golf import (
     cleaned_results,
     player_season_stats_frame,
 )
-from fairway.schema import FIRST_SEASON_EXCLUDED, RESULT_KEY
+from fairway.schema import FIRST_SEASON_EXCLUDED, RAW_RESULT_FIELDS, RESULT_KEY
 from fairway.sources.tables import player_results
 
 QUANTILE_PROBABILITIES = [0.1, 0.25, 0.5, 0.75, 0.9]
@@ -660,19 +660,14 @@ FROM duckdb_columns() WHERE table_name = 'player_results'
 """
 
 
-def _raw_fields():
-    from fairway.schema import RAW_RESULT_FIELDS
-    return RAW_RESULT_FIELDS
-
-
 PROFILE_NULL_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE {n} IS NULL"
     + (f" OR isnan({n})" if t == "double" else "") + ") AS missing FROM player_results"
-    for n, t in _raw_fields())
+    for n, t in RAW_RESULT_FIELDS)
 
 NAN_VALUE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT tournament_id, player_id, season, '{n}' AS column_name FROM player_results "
-    f"WHERE isnan({n})" for n, t in _raw_fields() if t == "double")
+    f"WHERE isnan({n})" for n, t in RAW_RESULT_FIELDS if t == "double")
 
 DUPLICATE_KEY_CONFLICT_FIELDS_SQL = f"""
 WITH d AS ({DUPLICATE_KEY_ROWS_SQL.replace(
@@ -682,4 +677,4 @@ SELECT * FROM (""" + " UNION ALL ".join(
     f"SELECT tournament_id, player_id, '{n}' AS column_name, "
     f"count(DISTINCT CAST({n} AS VARCHAR)) + max(CASE WHEN {n} IS NULL THEN 1 ELSE 0 END) "
     f"AS distinct_values FROM d GROUP BY tournament_id, player_id"
-    for n, _ in _raw_fields() if n not in RESULT_KEY) + ") WHERE distinct_values > 1"
+    for n, _ in RAW_RESULT_FIELDS if n not in RESULT_KEY) + ") WHERE distinct_values > 1"

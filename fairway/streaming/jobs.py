@@ -25,13 +25,17 @@ from fairway.streaming.common import (
     upsert_sink,
 )
 
+# Version of the state and table layout under each job's folder; a change to a job's
+# aggregation gets a new version, so a restart never reads state of another layout.
+STATE_LAYOUT = "v1"
+
 LATEST_COLUMNS = ["season", "op", "finish", "made_cut", "strokes", "hole_par", "sg_putt",
                   "sg_arg", "sg_app", "sg_ott", "sg_t2g", "sg_total", "change_id", "emitted_at"]
 
 
 def _work(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
     source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    base = shared_dir(spark, "fairway", "streams", job, source)
+    base = shared_dir(spark, "fairway", "streams", STATE_LAYOUT, job, source)
     return f"{base}/table", f"{base}/checkpoint"
 
 
