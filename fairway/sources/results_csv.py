@@ -127,7 +127,7 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     integer and number rules above must hold exactly.
     """
     reader = (spark.read.schema(raw_result_schema()).options(**CSV_PARSE_OPTIONS)
-              .option("header", "true"))
+              .option("header", "true").option("recursiveFileLookup", "true"))
     return reader.csv(path).drop(*FILLER_COLUMNS)
 
 
