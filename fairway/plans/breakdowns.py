@@ -138,7 +138,7 @@ def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     return build_player_career_summary(player_season_stats_frame(spark, root))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- the same results in DuckDB SQL
 
 _TRACKED = "(sg_total IS NOT NULL AND NOT isnan(sg_total))"
 

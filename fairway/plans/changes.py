@@ -136,7 +136,7 @@ def late_change_report(spark: SparkSession, root: str) -> DataFrame:
     return build_late_change_report(result_changes(spark, root))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- the same results in DuckDB SQL
 
 _DISTINCT = "(SELECT DISTINCT * FROM result_changes)"
 _LATEST = f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tournament_id, player_id

@@ -50,7 +50,7 @@ def course_adjusted_scoring(spark: SparkSession, root: str) -> DataFrame:
     return build_course_adjusted_scoring(cleaned_results(spark, root))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- the same results in DuckDB SQL
 
 SG_TREND_REGRESSION_SQL = f"""
 WITH stats AS ({PLAYER_SEASON_STATS_SQL}),

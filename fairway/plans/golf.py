@@ -222,8 +222,9 @@ def course_difficulty(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(published.parquet_path)
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
-# Independent statements of the same results over the raw tables, used by the tests.
+# ----------------------------------------------------- the same results in DuckDB SQL
+# Independent statements of the same results over the raw tables (registered as views
+# under their table names), used by the tests.
 
 CLEANED_RESULTS_SQL = """
 SELECT player_initial_last, tournament_id, player_id, hole_par, strokes, hole_dkp, hole_fdp,

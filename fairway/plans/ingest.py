@@ -26,7 +26,7 @@ def results_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_delivery(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Judge every data line and write good and bad lines in one pass.
+    """Check every data line and write good and bad lines in one pass.
 
     The lines are parsed once and written to ``<out_dir>/validated.parquet``,
     partitioned by ``status``: ``status=good`` is the typed results table and
@@ -35,10 +35,10 @@ def validate_delivery(lines: DataFrame, out_dir: str) -> DataFrame:
     quarantine.
     """
     spark = lines.sparkSession
-    judged = results_csv.validate_lines(lines)
+    checked = results_csv.validate_lines(lines)
     status = F.when(F.col("reason").isNull(), "good").otherwise("bad")
     path = f"{out_dir}/validated.parquet"
-    write_parquet(judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    write_parquet(checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
                   .withColumn("status", status), path, partition_by=["status"])
     stored = spark.read.parquet(path)
     counts = dict(stored.groupBy("status").count().collect())

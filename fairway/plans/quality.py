@@ -453,7 +453,7 @@ def approx_frequent_courses(spark: SparkSession, root: str) -> DataFrame:
     return build_frequent_courses(player_results(spark, root))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- the same results in DuckDB SQL
 
 _STATS = f"WITH stats AS ({PLAYER_SEASON_STATS_SQL})"
 _RAW_COLUMNS_SQL = "SELECT * FROM player_results"

@@ -209,7 +209,7 @@ def season_stats_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return build_consistency_check(player_season_stats_frame(spark, root), cleaned)
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- the same results in DuckDB SQL
 
 _STATS = f"WITH stats AS ({PLAYER_SEASON_STATS_SQL})"
 _UNPIVOT = " UNION ALL ".join(

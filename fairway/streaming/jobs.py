@@ -153,7 +153,7 @@ def stream_hourly_change_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- the same results in DuckDB SQL
 
 STREAM_LATEST_RESULTS_SQL = f"""
 SELECT tournament_id, player_id, {", ".join(LATEST_COLUMNS)} FROM (

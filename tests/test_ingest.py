@@ -1,5 +1,5 @@
 """Delivered CSV lines: permissive ingest and strict validation against a brute-force
-reading with Python's csv module, plus the publishing job's file contract."""
+reading with Python's csv module, plus the files the publishing job leaves."""
 
 import csv
 import glob
@@ -102,8 +102,8 @@ def test_tricky_lines(spark):
     first = [r for r in rows if r["player"] == 'Smith, "Al"']
     assert first and first[0]["course"] == " Course " and first[0]["purse"] == 1500.0
     assert math.isnan(first[0]["sg_putt"]) and first[0]["sg_arg"] == -0.5
-    judged = {r["line_no"]: r["reason"] for r in results_csv.validate_lines(df).collect()}
-    assert judged == {2: None, 5: "field_count", 6: "field_count", 7: "field_count",
+    reasons = {r["line_no"]: r["reason"] for r in results_csv.validate_lines(df).collect()}
+    assert reasons == {2: None, 5: "field_count", 6: "field_count", 7: "field_count",
                       8: "field_count", 9: "integer", 10: "number"}
 
 
