@@ -62,7 +62,7 @@ def results_csv_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def validated_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate the delivered lines and return the typed table of the good ones."""
-    out_dir = shared_dir(spark, "fairway", "validated")
+    out_dir = shared_dir(spark, "fairway", "validated_results")
     validate_delivery(result_lines(spark, root), out_dir)
     return validated_results(spark, out_dir)
 
@@ -123,8 +123,8 @@ def published_csv_readback(spark: SparkSession, root: str) -> DataFrame:
     Returns, per table and column, the type that inference gives and the rows read, so a
     consumer can see where inferred types differ from the published Parquet schema.
     """
-    out_dir = shared_dir(spark, "fairway", "season_summaries")
-    publish_season_summaries(spark, root)
+    out_dir = shared_dir(spark, "fairway", "readback")
+    publish_from_lines(result_lines(spark, root), out_dir)
     described = []
     for name in SUMMARY_TABLES:
         back = read_published_csv(spark, f"{out_dir}/{name}.csv", infer=True)

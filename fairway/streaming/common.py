@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +29,26 @@ def stream_table(spark: SparkSession, folder: str, file_pattern: str,
 def stream_named_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Stream the stored table ``<root>/<name>.parquet`` (a file or a folder of files)."""
     path = f"{root.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return stream_table(spark, path, "*.parquet")
     return stream_table(spark, root, f"{name}.parquet")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
+    """File status on whatever file system holds ``path``; None when it does not exist."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def upsert(updates: DataFrame, table_path: str, keys: Sequence[str],
