@@ -7,7 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.plans.golf import build_course_difficulty, build_player_season_stats, clean
+from fairway.plans.golf import (
+    CLEANED_RESULTS_SQL,
+    build_course_difficulty,
+    build_player_season_stats,
+    clean,
+)
 from fairway.plans.quality import build_cleaning_row_audit
 from fairway.schema import raw_column_names
 from fairway.session import shared_dir
@@ -152,3 +157,11 @@ def cleaned_results_export(spark: SparkSession, root: str) -> DataFrame:
     path = shared_dir(spark, "fairway", "export", "cleaned_results.parquet")
     write_parquet(clean(player_results(spark, root)), path, partition_by=["season"])
     return spark.read.parquet(path).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ----------------------------------------------------- the same results in DuckDB SQL
+
+CLEANED_RESULTS_EXPORT_SQL = f"""
+WITH cleaned AS ({CLEANED_RESULTS_SQL})
+SELECT season, count(*) AS rows FROM cleaned GROUP BY season
+"""

@@ -678,3 +678,10 @@ SELECT * FROM (""" + " UNION ALL ".join(
     f"count(DISTINCT CAST({n} AS VARCHAR)) + max(CASE WHEN {n} IS NULL THEN 1 ELSE 0 END) "
     f"AS distinct_values FROM d GROUP BY tournament_id, player_id"
     for n, _ in RAW_RESULT_FIELDS if n not in RESULT_KEY) + ") WHERE distinct_values > 1"
+
+APPROX_FREQUENT_COURSES_SQL = """
+SELECT course, est_rows FROM (
+  SELECT course, count(*) AS est_rows, sum(count(*)) OVER () AS n
+  FROM player_results GROUP BY course)
+WHERE est_rows >= 0.05 * n
+"""

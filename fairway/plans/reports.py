@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fairway.functions import is_number
 from fairway.operators.ranking import rank_expr, top_n_per_group
 from fairway.plans.golf import (
+    CLEANED_RESULTS_SQL,
     COURSE_DIFFICULTY_SQL,
     PLAYER_SEASON_STATS_SQL,
     cleaned_results,
@@ -284,3 +285,18 @@ FROM (SELECT *, lag(season) OVER (PARTITION BY player_id ORDER BY season) AS pre
       FROM stats WHERE player_id IS NOT NULL)
 WHERE previous_season < season - 1
 """
+
+SEASON_STATS_CONSISTENCY_CHECK_SQL = f"""{_STATS},
+cleaned AS ({CLEANED_RESULTS_SQL})
+SELECT * FROM (
+  SELECT 'finish_order' AS "check", count(*) FILTER (WHERE NOT coalesce(
+           wins <= top_5_finishes AND top_5_finishes <= top_10_finishes
+           AND top_10_finishes <= tournaments_played, false)) AS violations FROM stats
+  UNION ALL SELECT 'cuts', count(*) FILTER (WHERE cuts_made > tournaments_played) FROM stats
+  UNION ALL SELECT 'avg_rank_gate', count(*) FILTER (
+      WHERE avg_sg_total_rank IS NOT NULL AND tournaments_played < 10) FROM stats
+  UNION ALL SELECT 'sum_rank_missing', count(*) FILTER (WHERE sum_sg_total_rank IS NULL)
+      FROM stats
+  UNION ALL SELECT 'row_total', CASE WHEN (SELECT coalesce(sum(tournaments_played), 0)
+      FROM stats) <> (SELECT count(*) FROM cleaned) THEN 1 ELSE 0 END::BIGINT)
+"""

@@ -133,3 +133,12 @@ def test_validated_results_hold_the_good_lines(spark, odd):
     lines = pd.read_parquet(os.path.join(odd, "result_lines.parquet"))
     rows, bad_lines = brute_force(lines)
     assert n_good + len(bad_lines) == len(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_cleaned_export_rows_per_season(spark, scale, request):
+    from tests.conftest import assert_same_rows
+
+    root = request.getfixturevalue(scale)
+    assert_same_rows(ingest.cleaned_results_export(spark, root),
+                     ingest.CLEANED_RESULTS_EXPORT_SQL, root)

@@ -33,6 +33,7 @@ CASES = [
     (q.entity_search, q.ENTITY_SEARCH_SQL),
     (q.entity_drilldown, q.ENTITY_DRILLDOWN_SQL),
     (q.isolated_player_gaps, q.ISOLATED_PLAYER_GAPS_SQL),
+    (q.approx_frequent_courses, q.APPROX_FREQUENT_COURSES_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (r.most_improved_players, r.MOST_IMPROVED_PLAYERS_SQL),
     (r.rank_eligibility_audit, r.RANK_ELIGIBILITY_AUDIT_SQL),
     (r.skipped_season_trends, r.SKIPPED_SEASON_TRENDS_SQL),
+    (r.season_stats_consistency_check, r.SEASON_STATS_CONSISTENCY_CHECK_SQL),
 ]
 
 
