@@ -20,6 +20,9 @@ def build_session(master: str | None = None, app_name: str = "fairway",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Side tables are checkpointed before broadcasting; drop their files once the
+        # DataFrames that use them are gone.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
