@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from fairway.operators.changes import (
     existing_keys,
     latest_per_key,
 )
-from fairway.session import shared_dir
+from fairway.session import source_dir
 from fairway.schema import RESULT_KEY
 from fairway.sources.publish import write_parquet
 from fairway.sources.tables import player_results, result_changes
@@ -29,12 +27,6 @@ def latest_changes(feed: DataFrame) -> DataFrame:
     return latest_per_key(distinct_changes(feed), RESULT_KEY, LATEST_ORDER)
 
 
-def _path_for(spark: SparkSession, root: str, *parts: str) -> str:
-    """A table location under the shared folder, one per source data folder."""
-    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return shared_dir(spark, "fairway", *parts, source)
-
-
 def ingest_changes_once(feed: DataFrame, table_path: str) -> DataFrame:
     """Append to ``table_path`` the changes whose id it does not hold yet.
 
@@ -113,7 +105,7 @@ def build_late_change_report(feed: DataFrame) -> DataFrame:
 def change_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Store the feed exactly once (appending only new change ids) and return it."""
     return ingest_changes_once(result_changes(spark, root),
-                               _path_for(spark, root, "change_feed"))
+                               source_dir(spark, root, "change_feed"))
 
 
 def change_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +118,7 @@ def change_merge_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_result_changes(spark: SparkSession, root: str) -> DataFrame:
     """Write the merged results, replacing the previous version, and return them."""
-    path = _path_for(spark, root, "merged_results")
+    path = source_dir(spark, root, "merged_results")
     merged = build_merged_results(player_results(spark, root), result_changes(spark, root))
     write_parquet(merged, path)
     return spark.read.parquet(path)

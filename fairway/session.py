@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -49,3 +50,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         sc.setCheckpointDir(root)
     root = root.rstrip("/")
     return "/".join([root, *parts]) if parts else root
+
+
+def source_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """A folder under the shared folder kept per source data folder ``root``.
+
+    Jobs that append or keep state between runs (feeds, streams) must not mix inputs, so
+    their folders are named by a short digest of the source folder.
+    """
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return shared_dir(spark, "fairway", *parts, digest)

@@ -9,14 +9,12 @@ run the stream over everything available and return the resulting table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.functions import finish_position
 from fairway.schema import FIRST_SEASON_EXCLUDED, RESULT_KEY
-from fairway.session import shared_dir
+from fairway.session import source_dir
 from fairway.streaming.common import (
     exists,
     read_upserted,
@@ -34,8 +32,7 @@ LATEST_COLUMNS = ["season", "op", "finish", "made_cut", "strokes", "hole_par", "
 
 
 def _work(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
-    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    base = shared_dir(spark, "fairway", "streams", STATE_LAYOUT, job, source)
+    base = source_dir(spark, root, "streams", STATE_LAYOUT, job)
     return f"{base}/table", f"{base}/checkpoint"
 
 
