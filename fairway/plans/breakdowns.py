@@ -238,3 +238,54 @@ SELECT course, season, tournaments_hosted, avg_strokes_vs_par, avg_sg_total,
        avg_sg_total - lag(avg_sg_total) OVER w AS sg_total_change
 FROM c WINDOW w AS (PARTITION BY course ORDER BY season)
 """
+
+
+def build_player_course_fit(cleaned: DataFrame, min_starts: int = 3) -> DataFrame:
+    """Which venues suit a player: strokes over par per round at a course against the
+    player's own average over all courses (negative = plays better there).
+
+    Only rows with a player id, course, strokes, par and rounds played count; a course
+    needs ``min_starts`` of the player's starts to be rated. Both averages come from one
+    aggregation per (player, course), and the player average from summing those rows
+    again, so the raw rows are read and shuffled once.
+    """
+    from pyspark.sql import Window
+
+    ok = (F.col("player_id").isNotNull() & F.col("course").isNotNull()
+          & F.col("strokes").isNotNull() & F.col("hole_par").isNotNull()
+          & (F.col("n_rounds") > 0))
+    rows = cleaned.where(ok)
+    per = rows.groupBy("player_id", "course").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.sum(F.col("strokes") - F.col("hole_par")).alias("_over"),
+        F.sum("n_rounds").alias("_rounds"))
+    player = Window.partitionBy("player_id")
+    out = per.withColumns({
+        "course_vs_par_per_round": F.col("_over") / F.col("_rounds"),
+        "player_vs_par_per_round": F.sum("_over").over(player) / F.sum("_rounds").over(player),
+    }).withColumn("fit", F.col("course_vs_par_per_round") - F.col("player_vs_par_per_round"))
+    return out.where(F.col("starts") >= min_starts).select(
+        "player_id", "course", "starts", "course_vs_par_per_round", "player_vs_par_per_round",
+        "fit")
+
+
+def player_course_fit(spark: SparkSession, root: str) -> DataFrame:
+    return build_player_course_fit(cleaned_results(spark, root))
+
+
+PLAYER_COURSE_FIT_SQL = f"""
+WITH cleaned AS ({CLEANED_RESULTS_SQL}),
+per AS (SELECT player_id, course, count(*) AS starts, sum(strokes - hole_par) AS over,
+               sum(n_rounds) AS rounds
+        FROM cleaned
+        WHERE player_id IS NOT NULL AND course IS NOT NULL AND strokes IS NOT NULL
+          AND hole_par IS NOT NULL AND n_rounds > 0
+        GROUP BY player_id, course),
+p AS (SELECT *, over::DOUBLE / rounds AS course_vs_par_per_round,
+             (sum(over) OVER (PARTITION BY player_id))::DOUBLE
+               / sum(rounds) OVER (PARTITION BY player_id) AS player_vs_par_per_round
+      FROM per)
+SELECT player_id, course, starts, course_vs_par_per_round, player_vs_par_per_round,
+       course_vs_par_per_round - player_vs_par_per_round AS fit
+FROM p WHERE starts >= 3
+"""

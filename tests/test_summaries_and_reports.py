@@ -11,6 +11,7 @@ CASES = [
     (b.course_season_difficulty, b.COURSE_SEASON_DIFFICULTY_SQL),
     (b.course_season_trend, b.COURSE_SEASON_TREND_SQL),
     (b.player_course_history, b.PLAYER_COURSE_HISTORY_SQL),
+    (b.player_course_fit, b.PLAYER_COURSE_FIT_SQL),
     (b.tournament_field_summary, b.TOURNAMENT_FIELD_SUMMARY_SQL),
     (b.season_overview, b.SEASON_OVERVIEW_SQL),
     (b.player_career_summary, b.PLAYER_CAREER_SUMMARY_SQL),
