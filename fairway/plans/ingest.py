@@ -23,6 +23,10 @@ from fairway.sources.tables import player_results, result_lines
 log = logging.getLogger(__name__)
 
 SUMMARY_TABLES = ["player_season_stats", "course_difficulty"]
+# Columns of the cleaned results that the two summary tables read.
+SUMMARY_INPUT_COLUMNS = ["tournament_id", "player_id", "player", "course", "season",
+                         "strokes", "hole_par", "made_cut", "finish_position", "sg_putt",
+                         "sg_arg", "sg_app", "sg_ott", "sg_t2g", "sg_total"]
 
 
 def results_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -84,14 +88,15 @@ def log_cleaning_counts(raw: DataFrame) -> dict:
 def publish_summaries(raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean once, build both summary tables, publish each as Parquet and one CSV file.
 
-    The cleaned rows are written once to ``out_dir`` and both summaries read that copy:
-    it is computed a single time, and a lost executor costs a re-read, not a re-clean.
+    The cleaned rows are written once to ``out_dir`` (only the columns the summaries
+    read) and both summaries read that copy: it is computed a single time, and a lost
+    executor costs a re-read, not a re-clean.
     Returns the manifest: rows of each table in each published format.
     """
     spark = raw.sparkSession
     log_cleaning_counts(raw)
     cleaned_path = f"{out_dir}/_work/cleaned_results.parquet"
-    write_parquet(clean(raw), cleaned_path)
+    write_parquet(clean(raw).select(*SUMMARY_INPUT_COLUMNS), cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
     builds = {"player_season_stats": (build_player_season_stats, ["season", "player_id"]),
               "course_difficulty": (build_course_difficulty, ["course"])}
