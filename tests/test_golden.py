@@ -160,3 +160,15 @@ def test_summary_plan_has_no_python_and_no_join(spark, sf001):
     plan = stats._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_side_table_broadcast_only_within_bounds(spark):
+    from fairway.operators.joins import join_side_table
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    side = spark.range(0, 1000, 7).withColumnRenamed("id", "k")
+    small = join_side_table(big, side, ["k"], "left_semi")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    capped = join_side_table(big, side, ["k"], "left_semi", max_broadcast_bytes=100)
+    assert "BroadcastExchange" not in capped._jdf.queryExecution().sparkPlan().toString()
+    assert small.count() == capped.count() == 143
