@@ -32,15 +32,17 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], count_col: str = "row_coun
 
 
 def drop_repeated_keys(df: DataFrame, keys: Sequence[str],
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                       repeated: DataFrame | None = None) -> DataFrame:
     """Remove every row of any key seen more than once, whatever its values.
 
     Identical copies go too: a repeated key means the source could not decide which
     row is right. Rows with a NULL key part never match a key and always stay. Only the
     key columns are shuffled to find the repeated keys; that key set is then anti-joined,
-    by broadcast when its counted size allows.
+    by broadcast when its measured size allows. Pass ``repeated`` (from
+    ``repeated_keys``) to reuse a key set already computed for ``df``.
     """
-    dupes = repeated_keys(df, keys).select(*keys)
+    dupes = (repeated if repeated is not None else repeated_keys(df, keys)).select(*keys)
     return join_side_table(df, dupes, list(keys), "left_anti", max_broadcast_rows)
 
 

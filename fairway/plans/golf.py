@@ -32,20 +32,22 @@ def without_filler(raw: DataFrame) -> DataFrame:
     return raw.drop(*FILLER_COLUMNS)
 
 
-def unique_keys(raw: DataFrame) -> DataFrame:
+def unique_keys(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Raw rows minus every row of a repeated (tournament, player) key; filler dropped."""
     cols = [c for c in raw.columns if c not in FILLER_COLUMNS]
-    return drop_repeated_keys(raw, RESULT_KEY).select(*cols)
+    return drop_repeated_keys(raw, RESULT_KEY, repeated=repeated).select(*cols)
 
 
-def clean(raw: DataFrame, after_season: int = FIRST_SEASON_EXCLUDED) -> DataFrame:
+def clean(raw: DataFrame, after_season: int = FIRST_SEASON_EXCLUDED,
+          repeated: DataFrame | None = None) -> DataFrame:
     """Repeated keys out, ``pos`` out, ``finish_position`` in, seasons after ``after_season``.
 
     Repeated keys are found over all seasons, before the season filter, so a key that
     repeats across the cutoff loses its later row too. Catalyst pushes the season filter
     into the scan of the row side only; the key count still reads every season.
+    ``repeated`` reuses a repeated-key table (``operators.keys.repeated_keys``).
     """
-    deduped = unique_keys(raw).drop("pos")
+    deduped = unique_keys(raw, repeated).drop("pos")
     return (deduped.withColumn("finish_position", finish_position("finish"))
             .where(F.col("season") > after_season))
 

@@ -13,8 +13,10 @@ from fairway.plans.golf import (
     build_player_season_stats,
     clean,
 )
+from fairway.operators.joins import materialize
+from fairway.operators.keys import repeated_keys
 from fairway.plans.quality import build_cleaning_row_audit
-from fairway.schema import raw_column_names
+from fairway.schema import RESULT_KEY, raw_column_names
 from fairway.session import shared_dir
 from fairway.sources import results_csv
 from fairway.sources.publish import publish, read_published_csv, write_parquet
@@ -79,10 +81,14 @@ def validated_results_job(spark: SparkSession, root: str) -> DataFrame:
 def log_cleaning_counts(raw: DataFrame) -> dict:
     """Log rows before and after repeated-key removal and the season filter."""
     counts = build_cleaning_row_audit(raw).first().asDict()
+    _log_counts(counts)
+    return counts
+
+
+def _log_counts(counts: dict) -> None:
     log.info("cleaning: %(rows_in)d rows in, %(repeated_key_rows)d rows of %(repeated_keys)d "
              "repeated keys removed, %(rows_after_dedup)d left, %(season_dropped)d outside the "
              "kept seasons, %(rows_out)d rows out", counts)
-    return counts
 
 
 def publish_summaries(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -90,14 +96,22 @@ def publish_summaries(raw: DataFrame, out_dir: str) -> DataFrame:
 
     The cleaned rows are written once to ``out_dir`` (only the columns the summaries
     read) and both summaries read that copy: it is computed a single time, and a lost
-    executor costs a re-read, not a re-clean.
-    Returns the manifest: rows of each table in each published format.
+    executor costs a re-read, not a re-clean. The logged cleaning counts come from the
+    repeated-key table that the cleaning uses and from the row counts of the stored
+    tables, so they cost no extra pass over the rows. Returns the manifest: rows of each
+    table in each published format.
     """
     spark = raw.sparkSession
-    log_cleaning_counts(raw)
+    repeated = materialize(repeated_keys(raw, RESULT_KEY))
     cleaned_path = f"{out_dir}/_work/cleaned_results.parquet"
-    write_parquet(clean(raw).select(*SUMMARY_INPUT_COLUMNS), cleaned_path)
+    write_parquet(clean(raw, repeated=repeated).select(*SUMMARY_INPUT_COLUMNS), cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
+    dupes = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("row_count"), F.lit(0))).first()
+    rows_in = raw.count()
+    rows_out = cleaned.count()
+    _log_counts({"rows_in": rows_in, "repeated_keys": dupes[0], "repeated_key_rows": dupes[1],
+                 "rows_after_dedup": rows_in - dupes[1],
+                 "season_dropped": rows_in - dupes[1] - rows_out, "rows_out": rows_out})
     builds = {"player_season_stats": (build_player_season_stats, ["season", "player_id"]),
               "course_difficulty": (build_course_difficulty, ["course"])}
     manifest = []
