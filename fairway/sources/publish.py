@@ -41,8 +41,9 @@ class Published:
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df``.
 
-    Spark's commit protocol writes to a temporary folder and moves files in on success,
-    so a failed attempt leaves the previous table's files behind a fresh overwrite only.
+    Spark clears the folder when the write starts and commits the new files when it
+    succeeds, so the replacement is not atomic: after a failed attempt the folder holds
+    no complete table until the job is rerun, and the rerun replaces whatever was left.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
