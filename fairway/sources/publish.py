@@ -21,6 +21,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The writer leaves NULL as an empty field and writes an empty string as "". Reading
+# with a NULL marker that never occurs keeps the two apart: an unquoted empty field is
+# NULL, a quoted one is the empty string.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -28,6 +31,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0001",
 }
 
 
