@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from fairway.operators.joins import join_side_table, materialize
 
 # The normal matrix has one row and column per level of the column factor; beyond this
-# many levels it no longer fits comfortably in the driver's memory.
+# many levels it no longer fits comfortably in the driver's memory, and the iterative
+# fit is used instead.
 MAX_EFFECT_LEVELS = 5_000
 
 
@@ -78,14 +79,17 @@ def _components(m: np.ndarray) -> list[np.ndarray]:
     return [np.array(g) for g in groups.values()]
 
 
-def two_way_effects(df: DataFrame, row: str, col: str, y: str) -> DataFrame:
+def two_way_effects(df: DataFrame, row: str, col: str, y: str,
+                    max_levels: int = MAX_EFFECT_LEVELS) -> DataFrame:
     """Least-squares additive effects ``y ~ a[row] + b[col]``; returns ``col``, ``effect``
     and ``rows`` per column level.
 
     Within each connected group of levels the free constant is fixed by making the
     row-weighted mean of the column effects zero. Row effects are solved out per row
     group (a player's courses are at most the number of levels), so no pairs of rows are
-    formed; each task adds its groups into one dense partial matrix.
+    formed; each task adds its groups into one dense partial matrix. Beyond
+    ``max_levels`` levels the dense matrix would not fit on the driver, and the fit runs
+    as distributed alternating least squares instead (``two_way_effects_iterative``).
     """
     spark = df.sparkSession
     cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("cnt"), F.sum(y).alias("s"))
@@ -94,9 +98,8 @@ def two_way_effects(df: DataFrame, row: str, col: str, y: str) -> DataFrame:
         "idx", (F.row_number().over(Window.orderBy(col)) - 1).cast("long")))
     level_rows = dict(index.select("idx", "rows").collect())
     n_levels = len(level_rows)
-    if n_levels > MAX_EFFECT_LEVELS:
-        raise ValueError(f"{n_levels} levels of {col} exceed {MAX_EFFECT_LEVELS}; the dense "
-                         "normal matrix would not fit on the driver")
+    if n_levels > max_levels:
+        return two_way_effects_iterative(df, row, col, y)
     indexed = join_side_table(cells, index.select(col, "idx"), [col], "inner")
     groups = indexed.groupBy(row).agg(
         F.collect_list("idx").alias("idx"), F.collect_list("cnt").alias("cnt"),
@@ -121,3 +124,53 @@ def two_way_effects(df: DataFrame, row: str, col: str, y: str) -> DataFrame:
         [(int(a), float(effect[a]), int(w[a])) for a in range(n_levels)],
         "idx long, effect double, rows long")
     return index.join(solved.drop("rows"), "idx").select(col, "effect", "rows")
+
+
+def _connected_labels(pairs: DataFrame, row: str, col: str, max_rounds: int = 1000) -> DataFrame:
+    """Label every column level with the smallest level index of its connected group.
+
+    Groups link column levels through shared row groups; labels spread by alternating
+    minimums over the (row, column) pairs until no label changes.
+    """
+    labels = materialize(pairs.select(col, "idx").distinct().withColumnRenamed("idx", "label"))
+    for _ in range(max_rounds):
+        per_row = pairs.join(labels, col).groupBy(row).agg(F.min("label").alias("label"))
+        fresh = pairs.join(per_row, row).groupBy(col).agg(F.min("label").alias("new"))
+        joined = materialize(fresh.join(labels, col))
+        changed = joined.where(F.col("new") < F.col("label")).count()
+        labels = joined.select(col, F.col("new").alias("label"))
+        if changed == 0:
+            break
+    return labels
+
+
+def two_way_effects_iterative(df: DataFrame, row: str, col: str, y: str,
+                              tolerance: float = 1e-9, max_rounds: int = 2000) -> DataFrame:
+    """The same fit as ``two_way_effects`` for any number of column levels.
+
+    Alternating least squares: row effects are the mean residual of each row group given
+    the column effects, then column effects the mean residual given the row effects; each
+    half-step is one aggregation over the (row, column) cells, so nothing grows on the
+    driver. It stops when no column effect moves by more than ``tolerance``; each
+    connected group is then centred to a row-weighted mean of zero.
+    """
+    cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("cnt"), F.sum(y).alias("s"))
+    levels = cells.groupBy(col).agg(F.sum("cnt").alias("rows"))
+    index = levels.withColumn("idx", F.dense_rank().over(Window.orderBy(col)) - 1)
+    cells = materialize(cells.join(index.select(col, "idx"), col))
+    effects = materialize(levels.select(col, F.lit(0.0).alias("b")))
+    for _ in range(max_rounds):
+        a = cells.join(effects, col).groupBy(row).agg(
+            ((F.sum("s") - F.sum(F.col("cnt") * F.col("b"))) / F.sum("cnt")).alias("a"))
+        b = cells.join(a, row).groupBy(col).agg(
+            ((F.sum("s") - F.sum(F.col("cnt") * F.col("a"))) / F.sum("cnt")).alias("b_new"))
+        step = materialize(b.join(effects, col))
+        moved = step.agg(F.max(F.abs(F.col("b_new") - F.col("b")))).first()[0] or 0.0
+        effects = step.select(col, F.col("b_new").alias("b"))
+        if moved <= tolerance:
+            break
+    labels = _connected_labels(cells.select(row, col, "idx"), row, col)
+    fitted = effects.join(levels, col).join(labels, col)
+    group = Window.partitionBy("label")
+    centre = F.sum(F.col("b") * F.col("rows")).over(group) / F.sum("rows").over(group)
+    return fitted.select(col, (F.col("b") - centre).alias("effect"), "rows")

@@ -86,3 +86,18 @@ def test_regression_degenerate_inputs(spark):
     flat = spark.createDataFrame([(1.0, 2.0), (3.0, 2.0)], "y double, x double")
     row = ols_line(flat, "y", "x").first()
     assert (row.intercept, row.slope, row.n) == (None, None, 2)
+
+
+def test_iterative_fit_matches_dense_fit(spark):
+    # Made-up rows for the test (same groups as above), solved both ways.
+    rows = [(1, "A", 1.0), (1, "B", 3.0), (2, "A", 0.5), (2, "B", 2.0), (2, "B", 2.5),
+            (3, "C", -1.0), (3, "C", 0.0), (4, "C", 1.0), (4, "D", 4.0), (5, "E", 2.0),
+            (1, "A", 1.5), (6, "B", 1.0), (6, "D", 0.0)]
+    frame = pd.DataFrame(rows, columns=["player_id", "course", "y"])
+    df = spark.createDataFrame(frame)
+    want = brute_force_effects(frame)
+    got = {c: e for c, e, _ in two_way_effects(df, "player_id", "course", "y",
+                                               max_levels=1).collect()}
+    assert got.keys() == want.keys()
+    for c in want:
+        assert abs(got[c] - want[c]) < 1e-4
