@@ -172,3 +172,20 @@ def test_side_table_broadcast_only_within_bounds(spark):
     capped = join_side_table(big, side, ["k"], "left_semi", max_broadcast_bytes=100)
     assert "BroadcastExchange" not in capped._jdf.queryExecution().sparkPlan().toString()
     assert small.count() == capped.count() == 143
+
+
+def test_keep_first_and_key_counts(spark):
+    from fairway.operators.keys import keep_first, with_key_count
+
+    # Made-up rows for the test: a course repeated with different events and seasons.
+    df = spark.createDataFrame(
+        [("Links", "Open", 2018), ("Links", "Open", 2017), ("Links", "Cup", 2019),
+         ("North", "Cup", 2019), (None, "Cup", 2019), (None, "Cup", 2018)],
+        "course string, event string, season int")
+    first = keep_first(df, ["course"], [F.asc("season"), F.asc("event")])
+    assert sorted(first.collect(), key=repr) == sorted(
+        [("Links", "Open", 2017), ("North", "Cup", 2019), (None, "Cup", 2018)], key=repr)
+    counted = {(r.course, r.season): r.key_rows
+               for r in with_key_count(df, ["course"]).collect()}
+    assert counted[("Links", 2018)] == 3 and counted[("North", 2019)] == 1
+    assert counted[(None, 2019)] is None
