@@ -142,3 +142,21 @@ def test_cleaned_export_rows_per_season(spark, scale, request):
     root = request.getfixturevalue(scale)
     assert_same_rows(ingest.cleaned_results_export(spark, root),
                      ingest.CLEANED_RESULTS_EXPORT_SQL, root)
+
+
+def test_published_csv_readback_describes_both_tables(spark, sf0001):
+    got = ingest.published_csv_readback(spark, sf0001).collect()
+    by_table = {}
+    for r in got:
+        by_table.setdefault(r.table_name, []).append(r)
+    assert set(by_table) == set(ingest.SUMMARY_TABLES)
+    for name, rows in by_table.items():
+        rows.sort(key=lambda r: r.position)
+        assert [r.column_name for r in rows] == [r.column_name for r in rows if r.published_type]
+        assert len({r.rows for r in rows}) == 1 and rows[0].rows > 0
+        types = {r.column_name: (r.inferred_type, r.published_type) for r in rows}
+        if name == "player_season_stats":
+            assert types["tournaments_played"][0] in ("int", "bigint")
+            assert types["avg_sg_total"][0] == "double"
+        else:
+            assert types["difficulty_rank"][0] in ("int", "bigint")
