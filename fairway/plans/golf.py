@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.functions import finish_position
+from fairway.operators.joins import materialize
 from fairway.operators.keys import drop_repeated_keys
 from fairway.operators.ranking import add_ranks, previous_value
 from fairway.schema import (
@@ -184,8 +185,28 @@ def cleaned_results(spark: SparkSession, root: str) -> DataFrame:
     return clean(player_results(spark, root))
 
 
+# A season with more player-seasons than this is ranked over value ranges instead of in
+# one task; each range then holds about RANK_ROWS_PER_TASK rows.
+RANK_ROWS_PER_SEASON_TASK = 5_000_000
+RANK_ROWS_PER_TASK = 1_000_000
+
+
+def rank_buckets_for(per_season: DataFrame) -> int | None:
+    """How many value ranges the season ranks need: None while every season fits a task."""
+    largest = per_season.groupBy("season").count().agg(F.max("count")).first()[0] or 0
+    if largest <= RANK_ROWS_PER_SEASON_TASK:
+        return None
+    return min(4096, -(-largest // RANK_ROWS_PER_TASK))
+
+
 def player_season_stats_frame(spark: SparkSession, root: str) -> DataFrame:
-    return build_player_season_stats(cleaned_results(spark, root))
+    """The player-season table of the results under ``root``.
+
+    The aggregate is materialized first (cutting the lineage back to the raw scan) and
+    its largest season decides how the season ranks are computed.
+    """
+    per_season = materialize(aggregate_player_seasons(cleaned_results(spark, root)))
+    return add_player_season_windows(per_season, rank_buckets=rank_buckets_for(per_season))
 
 
 def course_difficulty_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -55,3 +55,25 @@ def test_player_season_stats_with_bucketed_ranks(spark, odd):
     plain = golf.build_player_season_stats(cleaned)
     spread = golf.build_player_season_stats(cleaned, rank_buckets=32)
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, spread.collect()))
+
+
+def test_rank_strategy_follows_season_size(spark, monkeypatch):
+    from fairway.plans import golf
+
+    per_season = spark.createDataFrame([(2020, i) for i in range(30)] + [(2021, 1)],
+                                       "season int, player_id bigint")
+    assert golf.rank_buckets_for(per_season) is None
+    monkeypatch.setattr(golf, "RANK_ROWS_PER_SEASON_TASK", 10)
+    monkeypatch.setattr(golf, "RANK_ROWS_PER_TASK", 4)
+    assert golf.rank_buckets_for(per_season) == 8
+
+
+def test_job_with_forced_range_ranks_equals_window_ranks(spark, sf0001, monkeypatch):
+    from fairway.plans import golf
+
+    want = sorted(map(repr, golf.build_player_season_stats(
+        golf.cleaned_results(spark, sf0001)).collect()))
+    monkeypatch.setattr(golf, "RANK_ROWS_PER_SEASON_TASK", 10)
+    monkeypatch.setattr(golf, "RANK_ROWS_PER_TASK", 25)
+    got = sorted(map(repr, golf.player_season_stats_frame(spark, sf0001).collect()))
+    assert got == want
