@@ -71,3 +71,41 @@ SELECT player_id, course, (strokes - hole_par)::DOUBLE / n_rounds AS y FROM clea
 WHERE player_id IS NOT NULL AND course IS NOT NULL AND strokes IS NOT NULL
   AND hole_par IS NOT NULL AND n_rounds > 0
 """
+
+
+def build_sg_category_correlation(stats: DataFrame,
+                                  min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING
+                                  ) -> DataFrame:
+    """Per season and category, the correlation of a player's average strokes gained in
+    the category with the player's average total, over ten-start player-seasons: which skills
+    separate the best players. One aggregation pass; NULL with fewer than two rows."""
+    parts = ["putt", "arg", "app", "ott", "t2g"]
+    rows = stats.where((F.col("tournaments_played") >= min_tournaments)
+                       & F.col("player_id").isNotNull() & is_number("avg_sg_total"))
+    aggs = []
+    for c in parts:
+        ok = is_number(f"avg_sg_{c}")
+        x = F.when(ok, F.col(f"avg_sg_{c}"))
+        y = F.when(ok, F.col("avg_sg_total"))
+        aggs += [F.corr(x, y).alias(f"r_{c}"), F.count(x).alias(f"n_{c}")]
+    wide = rows.groupBy("season").agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"r_{c}").alias("correlation"),
+                               F.col(f"n_{c}").alias("player_seasons")) for c in parts])
+    return wide.select("season", F.inline(pairs))
+
+
+def sg_category_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return build_sg_category_correlation(player_season_stats_frame(spark, root))
+
+
+SG_CATEGORY_CORRELATION_SQL = f"""
+WITH stats AS ({PLAYER_SEASON_STATS_SQL}),
+e AS (SELECT * FROM stats WHERE tournaments_played >= 10 AND player_id IS NOT NULL
+        AND avg_sg_total IS NOT NULL AND NOT isnan(avg_sg_total))
+""" + " UNION ALL ".join(
+    f"""SELECT season, '{c}' AS category,
+       corr(CASE WHEN NOT isnan(avg_sg_{c}) THEN avg_sg_{c} END,
+            CASE WHEN avg_sg_{c} IS NOT NULL AND NOT isnan(avg_sg_{c}) THEN avg_sg_total END)
+         AS correlation,
+       count(CASE WHEN NOT isnan(avg_sg_{c}) THEN avg_sg_{c} END) AS player_seasons
+FROM e GROUP BY season""" for c in ["putt", "arg", "app", "ott", "t2g"])

@@ -101,3 +101,10 @@ def test_iterative_fit_matches_dense_fit(spark):
     assert got.keys() == want.keys()
     for c in want:
         assert abs(got[c] - want[c]) < 1e-4
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_sg_category_correlation(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    assert_same_rows(est.sg_category_correlation(spark, root),
+                     est.SG_CATEGORY_CORRELATION_SQL, root)
