@@ -61,14 +61,15 @@ def content_lines(lines: DataFrame) -> DataFrame:
     return join_side_table(body, headers, ["file_name", "line"], "left_anti")
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
+def split_fields(lines: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add ``fields`` (the 37 field texts, by position) and ``field_count``.
 
     Parsing is the CPU-heavy step, so an input read by fewer tasks than there are cores
-    is first spread over all of them.
+    is first spread over all of them; ``source`` is the scan of the lines, whose
+    partitions decide that.
     """
     unquoted = F.regexp_replace("line", QUOTED_FIELD, "")
-    return spread(lines).withColumns({
+    return spread(lines, source).withColumns({
         "fields": F.from_csv(F.col("line"), _TEXT_SCHEMA, CSV_PARSE_OPTIONS),
         "field_count": F.size(F.split(unquoted, ",", -1)),
     })
@@ -103,7 +104,7 @@ def line_problem(typed: DataFrame) -> Column:
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Permissive read of delivered lines into the 34 kept raw-result columns."""
-    return typed_results(split_fields(content_lines(lines)))
+    return typed_results(split_fields(content_lines(lines), source=lines))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     Filter on ``reason`` only after materializing this table: a filter placed directly
     on it is pushed below the parse and would re-parse the line for every field.
     """
-    split = split_fields(content_lines(lines))
+    split = split_fields(content_lines(lines), source=lines)
     typed = typed_results(split, keep=["file_name", "line_no", "line", "fields",
                                        "field_count"], drop_filler=False)
     return typed.withColumn("reason", line_problem(typed)).select(
