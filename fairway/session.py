@@ -24,6 +24,9 @@ def build_session(master: str | None = None, app_name: str = "fairway",
         # Side tables are checkpointed before broadcasting; drop their files once the
         # DataFrames that use them are gone.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Stream state (one row per key) lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
