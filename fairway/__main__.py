@@ -18,9 +18,11 @@ from fairway.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m fairway", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", help="module.function under fairway, e.g. plans.golf.clean_results")
+    parser.add_argument("job",
+                        help="module.function under fairway, e.g. plans.golf.clean_results")
     parser.add_argument("root", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
+    parser.add_argument("--master", default=None,
+                        help="Spark master (default: from the environment)")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--out", default=None, help="write the result here as Parquet instead")
     args = parser.parse_args(argv)

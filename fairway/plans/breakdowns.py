@@ -114,27 +114,34 @@ def build_player_career_summary(stats: DataFrame,
 
 
 def course_season_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and strokes-gained coverage per course and season: finds untracked and
+    partly tracked venues."""
     return build_course_season_coverage(cleaned_results(spark, root))
 
 
 def course_season_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Course difficulty within each season, ranked (1 = hardest)."""
     return build_course_season_difficulty(cleaned_results(spark, root))
 
 
 def player_course_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's starts, strokes gained, best finish, wins and cuts at each course."""
     return build_player_course_history(cleaned_results(spark, root))
 
 
 def tournament_field_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Field size, cuts, winners, scoring against par and coverage per tournament."""
     return build_tournament_field_summary(cleaned_results(spark, root))
 
 
 def season_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, tournaments, players, rank-eligible players and coverage per season."""
     cleaned = cleaned_results(spark, root)
     return build_season_overview(cleaned, player_season_stats_frame(spark, root))
 
 
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One line per player: seasons, starts, wins, career strokes gained, best season."""
     return build_player_career_summary(player_season_stats_frame(spark, root))
 
 
@@ -224,6 +231,7 @@ def build_course_season_trend(cleaned: DataFrame) -> DataFrame:
 
 
 def course_season_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per course and season, scoring and strokes gained against the previous hosted season."""
     return build_course_season_trend(cleaned_results(spark, root))
 
 
@@ -270,6 +278,7 @@ def build_player_course_fit(cleaned: DataFrame, min_starts: int = 3) -> DataFram
 
 
 def player_course_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring per round at each course against the player's own average."""
     return build_player_course_fit(cleaned_results(spark, root))
 
 

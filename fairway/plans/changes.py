@@ -109,10 +109,12 @@ def change_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections for keys the results do not have: an upsert would insert them."""
     return build_change_orphan_keys(player_results(spark, root), result_changes(spark, root))
 
 
 def change_merge_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What merging the feed does: updated, inserted, deleted, absent deletes, redeliveries."""
     return build_change_merge_audit(player_results(spark, root), result_changes(spark, root))
 
 
@@ -125,6 +127,7 @@ def apply_result_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: corrections, those over a day late, and the longest delay."""
     return build_late_change_report(result_changes(spark, root))
 
 

@@ -43,10 +43,12 @@ def build_course_adjusted_scoring(cleaned: DataFrame) -> DataFrame:
 
 
 def sg_trend_regression(spark: SparkSession, root: str) -> DataFrame:
+    """How much of a season's average strokes gained carries into the next observed one."""
     return build_sg_trend_regression(player_season_stats_frame(spark, root))
 
 
 def course_adjusted_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Course difficulty net of field strength, from additive player and course effects."""
     return build_course_adjusted_scoring(cleaned_results(spark, root))
 
 
@@ -95,6 +97,7 @@ def build_sg_category_correlation(stats: DataFrame,
 
 
 def sg_category_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and category, how closely the category tracks total strokes gained."""
     return build_sg_category_correlation(player_season_stats_frame(spark, root))
 
 

@@ -182,6 +182,7 @@ def build_course_difficulty(cleaned: DataFrame) -> DataFrame:
 
 
 def cleaned_results(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned results of the raw table under ``root``."""
     return clean(player_results(spark, root))
 
 
@@ -210,6 +211,7 @@ def player_season_stats_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def course_difficulty_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The course table of the results under ``root`` (not published)."""
     return build_course_difficulty(cleaned_results(spark, root))
 
 

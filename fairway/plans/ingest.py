@@ -67,6 +67,7 @@ def validated_results(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def results_csv_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Bad delivered lines with the reason; good lines are stored as a typed table."""
     bad = validate_delivery(result_lines(spark, root), shared_dir(spark, "fairway", "validated"))
     return bad.select("file_name", "line_no", "reason")
 

@@ -318,55 +318,68 @@ def build_frequent_courses(raw: DataFrame, min_share: float = 0.05) -> DataFrame
 
 
 def profile_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Shape of the raw results: row count and each column's position, name and type."""
     return profiling.shape(player_results(spark, root))
 
 
 def profile_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values (NULL, or NaN in doubles) per column of the raw results."""
     return profiling.null_counts(player_results(spark, root))
 
 
 def column_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """First 30 distinct (pos, finish) pairs: do the two position fields agree?"""
     return build_column_crosswalk(player_results(spark, root))
 
 
 def key_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most repeated (tournament, player) keys with their row counts."""
     return build_key_frequencies(player_results(spark, root))
 
 
 def duplicate_key_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many (tournament, player) keys repeat, out of all keys."""
     return build_duplicate_key_summary(player_results(spark, root))
 
 
 def duplicate_key_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row of a repeated key, with the fields needed to compare them."""
     return build_duplicate_key_rows(player_results(spark, root))
 
 
 def duplicate_key_conflict_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Per repeated key, the columns on which its rows disagree."""
     return build_duplicate_key_conflict_fields(player_results(spark, root))
 
 
 def player_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Player ids written with several names, and the name the summaries show."""
     return build_player_name_conflicts(player_results(spark, root))
 
 
 def finish_token_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every finish token, how often it occurs and the place it parses to."""
     return build_finish_token_profile(player_results(spark, root))
 
 
 def null_key_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows with a missing tournament or player id, which key rules cannot remove."""
     return build_null_key_rows(player_results(spark, root))
 
 
 def nan_value_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw cells holding NaN, by row and column."""
     return profiling.nan_cells(player_results(spark, root), ["tournament_id", "player_id",
                                                              "season"])
 
 
 def sg_component_check(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose strokes-gained parts do not add up to the stated totals."""
     return build_sg_component_check(player_results(spark, root))
 
 
 def cleaning_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in, rows lost to repeated keys and to the season filter, rows out."""
     return build_cleaning_row_audit(player_results(spark, root))
 
 
@@ -387,26 +400,32 @@ def cleaning_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_tournaments_played(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, minimum, quartiles and maximum of starts per player-season."""
     return build_describe_tournaments_played(player_season_stats_frame(spark, root))
 
 
 def exact_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Interpolated quantiles of starts per player-season, to choose the start minimum."""
     return build_exact_quantiles(player_season_stats_frame(spark, root))
 
 
 def approx_tournaments_played_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based quantiles of starts per player-season, for very large tables."""
     return build_approx_quantiles(player_season_stats_frame(spark, root))
 
 
 def uncovered_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Courses with no strokes-gained data at all in the cleaned results."""
     return uncovered_courses(build_course_difficulty(cleaned_results(spark, root)))
 
 
 def uncovered_group_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events at courses without strokes-gained data, from raw kept-season rows."""
     return build_uncovered_group_events(player_results(spark, root))
 
 
 def uncovered_course_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of strokes and par at courses without strokes-gained data."""
     return build_uncovered_course_scoring(player_results(spark, root))
 
 
@@ -427,6 +446,7 @@ def null_rate_in_slice(spark: SparkSession, root: str, name: str | None = None,
 
 
 def trace_null_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows behind one-start player-seasons whose average total is NULL."""
     raw = player_results(spark, root)
     return build_trace_null_summaries(raw, player_season_stats_frame(spark, root))
 
@@ -442,14 +462,17 @@ def entity_drilldown(spark: SparkSession, root: str, name: str | None = None,
 
 
 def isolated_player_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Player-seasons without strokes gained in tournaments tracked for others."""
     return build_isolated_player_gaps(cleaned_results(spark, root))
 
 
 def approx_distinct_players_per_course(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based number of different players per course."""
     return build_approx_distinct_players_per_course(cleaned_results(spark, root))
 
 
 def approx_frequent_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Courses holding at least 5% of all raw rows, with their row counts."""
     return build_frequent_courses(player_results(spark, root))
 
 

@@ -162,50 +162,62 @@ def build_consistency_check(stats: DataFrame, cleaned: DataFrame,
 
 
 def report_player_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Season-by-season strokes gained split into short game and long game."""
     return build_player_trend(player_season_stats_frame(spark, root))
 
 
 def report_total_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative strokes-gained leaderboards in six categories, no minimum."""
     return build_total_leaderboard(player_season_stats_frame(spark, root))
 
 
 def report_average_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Average strokes-gained leaderboards, ten-start minimum."""
     return build_average_leaderboard(player_season_stats_frame(spark, root))
 
 
 def report_course_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Courses from hardest to easiest, with a display order."""
     return build_course_report(course_difficulty_frame(spark, root))
 
 
 def season_top3_by_average(spark: SparkSession, root: str) -> DataFrame:
+    """Each season's best three averages with no minimum: exposes small-sample leaders."""
     return build_season_top3(player_season_stats_frame(spark, root))
 
 
 def group_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Each season's leaders by average strokes gained, with their starts."""
     return build_group_leaders(player_season_stats_frame(spark, root))
 
 
 def top_ranks_per_group(spark: SparkSession, root: str) -> DataFrame:
+    """Player-seasons ranked three or better by gated average and by sum, ties kept."""
     return build_top_ranks(player_season_stats_frame(spark, root))
 
 
 def season_category_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Leader or tied leaders of each season's ten-start board, per category."""
     return build_category_leaders(player_season_stats_frame(spark, root))
 
 
 def most_improved_players(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, the ten eligible players who gained most on their previous season."""
     return build_most_improved(player_season_stats_frame(spark, root))
 
 
 def rank_eligibility_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Player-seasons under the start minimum: no average rank, but a sum rank."""
     return build_rank_eligibility_audit(player_season_stats_frame(spark, root))
 
 
 def skipped_season_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Season-over-season changes that bridge seasons the player missed."""
     return build_skipped_season_trends(player_season_stats_frame(spark, root))
 
 
 def season_stats_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the player-season table's laws, per law (zero on correct data)."""
     cleaned = cleaned_results(spark, root)
     return build_consistency_check(player_season_stats_frame(spark, root), cleaned)
 
