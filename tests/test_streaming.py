@@ -96,3 +96,19 @@ def test_hourly_counts_job_runs(spark, sf0001):
     rows = jobs.stream_hourly_change_counts(spark, sf0001).collect()
     total = duck(sf0001).sql("SELECT count(DISTINCT change_id) FROM result_changes").fetchall()
     assert 0 < sum(r.changes for r in rows) <= total[0][0]
+
+
+def test_duplicate_key_alerts_survive_restart(spark, odd, tmp_path):
+    results = pd.read_parquet(os.path.join(odd, "player_results.parquet"))
+    staging, inbox = tmp_path / "staging", tmp_path / "inbox"
+    staging.mkdir()
+    inbox.mkdir()
+    paths = _split_into_files(results, str(staging), 3, seed=5)
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    for batch in (paths[:1], paths[1:]):
+        for p in batch:
+            os.rename(p, inbox / os.path.basename(p))
+        stream = stream_table(spark, str(inbox), "*.parquet", max_files_per_trigger=1)
+        jobs.run_duplicate_key_alerts(stream, table, checkpoint)
+    got = read_upserted(spark, table).select("tournament_id", "player_id", "row_count")
+    assert_same_rows(got, jobs.STREAM_DUPLICATE_KEY_ALERTS_SQL, odd)
