@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from fairway.operators.joins import materialize
 
 UPSERT_BUCKETS = 64
 
+log = logging.getLogger(__name__)
+
 
 def stream_table(spark: SparkSession, folder: str, file_pattern: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,12 +89,26 @@ def upsert_sink(table_path: str, keys: Sequence[str]) -> Callable[[DataFrame, in
     return write
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; state lives under ``checkpoint``."""
+def run_available(writer, checkpoint: str) -> dict:
+    """Process everything available now, then stop; state lives under ``checkpoint``.
+
+    Returns (and logs) what the run did: micro-batches, input rows, and rows that
+    arrived after their window had closed and were dropped by the watermark.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    progress = [p for p in query.recentProgress if p]
+    summary = {
+        "batches": len(progress),
+        "input_rows": sum(int(p.get("numInputRows", 0) or 0) for p in progress),
+        "dropped_late_rows": sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
+                                 for p in progress for op in p.get("stateOperators", [])),
+    }
+    log.info("stream run: %(batches)d batches, %(input_rows)d rows in, "
+             "%(dropped_late_rows)d late rows dropped", summary)
+    return summary
 
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:

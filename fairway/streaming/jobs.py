@@ -137,10 +137,12 @@ def hourly_change_counts(changes: DataFrame, lateness: str = "2 hours") -> DataF
 
 
 def run_hourly_change_counts(changes: DataFrame, out_path: str, checkpoint: str,
-                             lateness: str = "2 hours") -> None:
+                             lateness: str = "2 hours") -> dict:
+    """Append closed hours to ``out_path``; returns the run summary, including how many
+    late corrections the watermark dropped."""
     writer = (hourly_change_counts(changes, lateness).writeStream.outputMode("append")
               .format("parquet").option("path", out_path))
-    run_available(writer, checkpoint)
+    return run_available(writer, checkpoint)
 
 
 def stream_hourly_change_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -82,12 +82,15 @@ def test_hourly_counts_close_hours_and_drop_late_rows(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    dropped = 0
     for i, frame in enumerate((first, second)):
         frame.to_parquet(inbox / f"part-{i}.parquet", index=False, coerce_timestamps="us")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         stream = stream_table(spark, str(inbox), "*.parquet", max_files_per_trigger=1)
         stream = stream.withColumn("emitted_at", stream["emitted_at"].cast("timestamp_ntz"))
-        jobs.run_hourly_change_counts(stream, out, checkpoint, lateness="1 hour")
+        summary = jobs.run_hourly_change_counts(stream, out, checkpoint, lateness="1 hour")
+        dropped += summary["dropped_late_rows"]
+    assert dropped == 1
     got = {(r.hour_start, r.changes) for r in spark.read.parquet(out).collect()}
     assert got == {(t0, 2), (t0 + dt.timedelta(hours=1), 1), (t0 + dt.timedelta(hours=5), 1)}
 
