@@ -11,25 +11,20 @@ from fairway.llm.storage import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` for every end of the edges ``a, b`` (long ids, none NULL).
 
-    A component is named by its smallest id. Larger neighbours and smaller neighbours of
-    every id are tied to its smallest neighbour in turn until each component is a star; the
-    number of rounds grows with the logarithm of a component's extent.
+    A component is named by its smallest id. In each round every id ties itself and all its
+    neighbours to the smallest of them, until each component is a star; the number of rounds
+    grows with the logarithm of a component's extent.
     """
-    def state(frame: DataFrame) -> tuple:
-        return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def written(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+        pairs = stored(pairs.where("a <> b").distinct(), "edges")
+        return pairs, tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    pairs = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "edges")
-    before = state(pairs)
+    pairs, before = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
         both = pairs.union(pairs.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = stored(larger.where("a <> b").distinct(), "edges")
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        pairs = stored(smaller.union(least).where("a <> b").distinct(), "edges")
-        after = state(pairs)
+        pairs, after = written(
+            both.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")))
         if after == before:
             break
         before = after

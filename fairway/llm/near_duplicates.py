@@ -235,8 +235,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
         rows = nodes.join(sizes.select("node", parts.alias("parts")), "node")
         part = F.pmod(F.xxhash64("doc", "node"), F.col("parts"))
         found = _links(rows.withColumn("task", F.xxhash64("node", part)), sets_of, similarity)
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        groups = connected_components(found if links is None else links.union(found))
+        links = groups.toDF("a", "b")
 
         # What is left: large nodes that hold more than one component.
         large = stored(
