@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from fairway.llm.storage import stored
 
 
+#: Pairs that one task takes; fewer are not worth a shuffle.
+TASK_PAIRS = 1_000_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` for every end of the edges ``a, b`` (long ids, none NULL).
 
@@ -17,11 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     def written(pairs: DataFrame) -> tuple[DataFrame, tuple]:
         pairs = stored(pairs.where("a <> b").distinct(), "edges")
-        return pairs, tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        state = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        return pairs.coalesce(max(1, -(-state[0] // TASK_PAIRS))), state
 
     pairs, before = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
-        both = pairs.union(pairs.select("b", "a"))
+        both = pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         pairs, after = written(
             both.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")))
