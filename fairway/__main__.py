@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 
 from fairway.session import build_session
 
@@ -27,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", default=None, help="write the result here as Parquet instead")
     args = parser.parse_args(argv)
 
+    logging.basicConfig(level=logging.WARNING, format="%(message)s")
+    logging.getLogger("fairway").setLevel(logging.INFO)
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"fairway.{module_name}"), func_name)
     spark = build_session(master=args.master)

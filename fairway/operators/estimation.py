@@ -96,10 +96,10 @@ def two_way_effects(df: DataFrame, row: str, col: str, y: str,
     levels = cells.groupBy(col).agg(F.sum("cnt").alias("rows"))
     index = materialize(levels.withColumn(
         "idx", (F.row_number().over(Window.orderBy(col)) - 1).cast("long")))
-    level_rows = dict(index.select("idx", "rows").collect())
-    n_levels = len(level_rows)
+    n_levels = index.count()
     if n_levels > max_levels:
         return two_way_effects_iterative(df, row, col, y)
+    level_rows = dict(index.select("idx", "rows").collect())
     indexed = join_side_table(cells, index.select(col, "idx"), [col], "inner")
     groups = indexed.groupBy(row).agg(
         F.collect_list("idx").alias("idx"), F.collect_list("cnt").alias("cnt"),
@@ -140,8 +140,8 @@ def _connected_labels(pairs: DataFrame, row: str, col: str, max_rounds: int = 10
         changed = joined.where(F.col("new") < F.col("label")).count()
         labels = joined.select(col, F.col("new").alias("label"))
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected groups not settled after {max_rounds} rounds")
 
 
 def two_way_effects_iterative(df: DataFrame, row: str, col: str, y: str,
@@ -169,6 +169,8 @@ def two_way_effects_iterative(df: DataFrame, row: str, col: str, y: str,
         effects = step.select(col, F.col("b_new").alias("b"))
         if moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"effects still move by {moved} after {max_rounds} rounds")
     labels = _connected_labels(cells.select(row, col, "idx"), row, col)
     fitted = effects.join(levels, col).join(labels, col)
     group = Window.partitionBy("label")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from fairway.session import shared_dir
+
 # Largest side table shipped to every executor instead of shuffling the large side:
 # both bounds must hold. Side tables here are key sets or one row per file or course.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -40,6 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     A reliable checkpoint survives the loss of the executors that computed it.
     """
+    shared_dir(df.sparkSession)  # names the checkpoint folder where the session has none yet
     return df.checkpoint(eager=True)
 
 

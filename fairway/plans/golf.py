@@ -228,10 +228,10 @@ def clean_results(spark: SparkSession, root: str) -> DataFrame:
 def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
     """Build the player-season table, publish it (Parquet + one CSV), return the Parquet."""
     from fairway.sources.publish import publish
-    from fairway.session import shared_dir
+    from fairway.session import source_dir
 
     table = player_season_stats_frame(spark, root)
-    published = publish(table, shared_dir(spark, "fairway", "published"), "player_season_stats",
+    published = publish(table, source_dir(spark, root, "published"), "player_season_stats",
                         csv_order=["season", "player_id"])
     return spark.read.parquet(published.parquet_path)
 
@@ -239,10 +239,10 @@ def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
 def course_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """Build the course table, publish it (Parquet + one CSV), return the Parquet."""
     from fairway.sources.publish import publish
-    from fairway.session import shared_dir
+    from fairway.session import source_dir
 
     table = course_difficulty_frame(spark, root)
-    published = publish(table, shared_dir(spark, "fairway", "published"), "course_difficulty",
+    published = publish(table, source_dir(spark, root, "published"), "course_difficulty",
                         csv_order=["course"])
     return spark.read.parquet(published.parquet_path)
 

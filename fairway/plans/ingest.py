@@ -17,9 +17,9 @@ from fairway.operators.joins import materialize
 from fairway.operators.keys import repeated_keys
 from fairway.plans.quality import build_cleaning_row_audit
 from fairway.schema import RESULT_KEY, raw_column_names
-from fairway.session import shared_dir
+from fairway.session import source_dir
 from fairway.sources import results_csv
-from fairway.sources.publish import publish, read_published_csv, write_parquet
+from fairway.sources.publish import publish, read_published_csv, working_folder, write_parquet
 from fairway.sources.tables import player_results, result_lines
 
 log = logging.getLogger(__name__)
@@ -68,13 +68,13 @@ def validated_results(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def results_csv_validation(spark: SparkSession, root: str) -> DataFrame:
     """Bad delivered lines with the reason; good lines are stored as a typed table."""
-    bad = validate_delivery(result_lines(spark, root), shared_dir(spark, "fairway", "validated"))
+    bad = validate_delivery(result_lines(spark, root), source_dir(spark, root, "validated"))
     return bad.select("file_name", "line_no", "reason")
 
 
 def validated_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate the delivered lines and return the typed table of the good ones."""
-    out_dir = shared_dir(spark, "fairway", "validated_results")
+    out_dir = source_dir(spark, root, "validated_results")
     validate_delivery(result_lines(spark, root), out_dir)
     return validated_results(spark, out_dir)
 
@@ -95,51 +95,52 @@ def _log_counts(counts: dict) -> None:
 def publish_summaries(raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean once, build both summary tables, publish each as Parquet and one CSV file.
 
-    The cleaned rows are written once to ``out_dir`` (only the columns the summaries
+    The cleaned rows are written once to a working folder (only the columns the summaries
     read) and both summaries read that copy: it is computed a single time, and a lost
-    executor costs a re-read, not a re-clean. The logged cleaning counts come from the
-    repeated-key table that the cleaning uses and from the row counts of the stored
-    tables, so they cost no extra pass over the rows. Returns the manifest: rows of each
-    table in each published format.
+    executor costs a re-read, not a re-clean. ``out_dir`` holds the published tables only.
+    The logged cleaning counts come from the repeated-key table that the cleaning uses and
+    from the row counts of the stored tables, so they cost no extra pass over the rows.
+    Returns the manifest: rows of each table in each published format.
     """
     spark = raw.sparkSession
     repeated = materialize(repeated_keys(raw, RESULT_KEY))
-    cleaned_path = f"{out_dir}/_work/cleaned_results.parquet"
-    write_parquet(clean(raw, repeated=repeated).select(*SUMMARY_INPUT_COLUMNS), cleaned_path)
-    cleaned = spark.read.parquet(cleaned_path)
-    dupes = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("row_count"), F.lit(0))).first()
-    rows_in = raw.count()
-    rows_out = cleaned.count()
-    _log_counts({"rows_in": rows_in, "repeated_keys": dupes[0], "repeated_key_rows": dupes[1],
-                 "rows_after_dedup": rows_in - dupes[1],
-                 "season_dropped": rows_in - dupes[1] - rows_out, "rows_out": rows_out})
-    builds = {"player_season_stats": (build_player_season_stats, ["season", "player_id"]),
-              "course_difficulty": (build_course_difficulty, ["course"])}
-    manifest = []
-    for name in SUMMARY_TABLES:
-        build, order = builds[name]
-        published = publish(build(cleaned), out_dir, name, csv_order=order)
-        n_parquet = spark.read.parquet(published.parquet_path).count()
-        n_csv = read_published_csv(spark, published.csv_path, infer=False).count()
-        manifest += [(name, "parquet", n_parquet), (name, "csv", n_csv)]
+    with working_folder(spark) as work:
+        write_parquet(clean(raw, repeated=repeated).select(*SUMMARY_INPUT_COLUMNS), work)
+        cleaned = spark.read.parquet(work)
+        dupes = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("row_count"), F.lit(0))).first()
+        rows_in = raw.count()
+        rows_out = cleaned.count()
+        _log_counts({"rows_in": rows_in, "repeated_keys": dupes[0], "repeated_key_rows": dupes[1],
+                     "rows_after_dedup": rows_in - dupes[1],
+                     "season_dropped": rows_in - dupes[1] - rows_out, "rows_out": rows_out})
+        builds = {"player_season_stats": (build_player_season_stats, ["season", "player_id"]),
+                  "course_difficulty": (build_course_difficulty, ["course"])}
+        manifest = []
+        for name in SUMMARY_TABLES:
+            build, order = builds[name]
+            published = publish(build(cleaned), out_dir, name, csv_order=order)
+            n_parquet = spark.read.parquet(published.parquet_path).count()
+            n_csv = read_published_csv(spark, published.csv_path, infer=False).count()
+            manifest += [(name, "parquet", n_parquet), (name, "csv", n_csv)]
     return spark.createDataFrame(manifest, "table_name string, format string, row_count bigint")
 
 
 def publish_from_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse delivered lines once into ``<out_dir>/_work``, then publish the summaries.
+    """Parse delivered lines once into a working folder, then publish the summaries.
 
     The audit, the repeated-key count and the cleaned rows all read the parsed Parquet
     copy, so no line is parsed twice and only the needed columns are read.
     """
-    raw_path = f"{out_dir.rstrip('/')}/_work/raw_results.parquet"
-    write_parquet(results_csv.ingest_lines(lines), raw_path)
-    return publish_summaries(lines.sparkSession.read.parquet(raw_path), out_dir)
+    spark = lines.sparkSession
+    with working_folder(spark) as work:
+        write_parquet(results_csv.ingest_lines(lines), work)
+        return publish_summaries(spark.read.parquet(work), out_dir)
 
 
 def publish_season_summaries(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end job: delivered CSV lines to both published summary tables."""
     return publish_from_lines(result_lines(spark, root),
-                              shared_dir(spark, "fairway", "season_summaries"))
+                              source_dir(spark, root, "season_summaries"))
 
 
 def published_csv_readback(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +149,7 @@ def published_csv_readback(spark: SparkSession, root: str) -> DataFrame:
     Returns, per table and column, the type that inference gives and the rows read, so a
     consumer can see where inferred types differ from the published Parquet schema.
     """
-    out_dir = shared_dir(spark, "fairway", "readback")
+    out_dir = source_dir(spark, root, "readback")
     publish_from_lines(result_lines(spark, root), out_dir)
     described = []
     for name in SUMMARY_TABLES:
@@ -174,7 +175,7 @@ def cleaned_results_export(spark: SparkSession, root: str) -> DataFrame:
     Spark sorts each task's rows by season before writing, so a task keeps one file open
     at a time; readers that filter on season list only that season's folder.
     """
-    path = shared_dir(spark, "fairway", "export", "cleaned_results.parquet")
+    path = source_dir(spark, root, "export") + "/cleaned_results.parquet"
     write_parquet(clean(player_results(spark, root)), path, partition_by=["season"])
     return spark.read.parquet(path).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fairway.functions import finish_position, is_missing, is_number
 from fairway.operators import profiling
 from fairway.operators.joins import join_side_table, null_safe_keys
-from fairway.operators.keys import key_counts, repeated_keys
+from fairway.operators.keys import keep_first, key_counts, repeated_keys
 from fairway.operators.ranking import top_k
 from fairway.plans.golf import (
     CLEANED_RESULTS_SQL,
@@ -209,6 +209,12 @@ def build_uncovered_group_events(raw: DataFrame) -> DataFrame:
         F.count_if(is_missing("sg_total")).alias("missing_sg_total"))
 
 
+def build_uncovered_course_first_event(raw: DataFrame) -> DataFrame:
+    order = ["date", "tournament_id", "season", "tournament_name"]
+    return keep_first(rows_at_uncovered_courses(raw).select("course", *order), ["course"],
+                      [F.asc_nulls_last(c) for c in order])
+
+
 def build_uncovered_course_scoring(raw: DataFrame) -> DataFrame:
     return profiling.describe(rows_at_uncovered_courses(raw), ["strokes", "hole_par"])
 
@@ -385,10 +391,10 @@ def cleaning_row_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned table and, beside it, the quarantine of removed rows."""
-    from fairway.session import shared_dir
+    from fairway.session import source_dir
     from fairway.sources.publish import write_parquet
 
-    out = shared_dir(spark, "fairway", "cleaning")
+    out = source_dir(spark, root, "cleaning")
     flagged = flag_cleaning(player_results(spark, root))
     kept = flagged.where(F.col("reason").isNull()).drop("reason", "unnamed_2", "unnamed_3",
                                                        "unnamed_4", "pos")
@@ -424,6 +430,11 @@ def uncovered_group_events(spark: SparkSession, root: str) -> DataFrame:
     return build_uncovered_group_events(player_results(spark, root))
 
 
+def uncovered_course_first_event(spark: SparkSession, root: str) -> DataFrame:
+    """The first event held at each course without strokes-gained data."""
+    return build_uncovered_course_first_event(player_results(spark, root))
+
+
 def uncovered_course_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of strokes and par at courses without strokes-gained data."""
     return build_uncovered_course_scoring(player_results(spark, root))
@@ -606,6 +617,12 @@ SELECT course, tournament_name, season, count(*) AS rows,
 FROM r GROUP BY course, tournament_name, season
 """
 
+UNCOVERED_COURSE_FIRST_EVENT_SQL = f"""{_UNCOVERED_ROWS}
+SELECT course, date, tournament_id, season, tournament_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY course ORDER BY date NULLS LAST, tournament_id NULLS LAST,
+                               season NULLS LAST, tournament_name NULLS LAST) AS place FROM r) WHERE place = 1
+"""
+
 UNCOVERED_COURSE_SCORING_SQL = f"""{_UNCOVERED_ROWS}
 SELECT * FROM (""" + " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, s.statistic, s.value FROM (SELECT unnest([

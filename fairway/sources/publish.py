@@ -8,10 +8,15 @@ API, so the same code works on local disks and on cluster file systems.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairway.session import shared_dir
+
 # CSV options for spreadsheet consumers: RFC 4180 quote doubling, text kept verbatim
 # (Spark trims surrounding spaces on write unless told not to).
 CSV_WRITE_OPTIONS = {
@@ -61,6 +66,19 @@ def _hadoop(spark: SparkSession):
     return jvm, conf
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared one for copies that only this run reads; it is removed
+    when the run ends, also by an error."""
+    path = shared_dir(spark, "fairway", "work", uuid.uuid4().hex)
+    try:
+        yield path
+    finally:
+        jvm, conf = _hadoop(spark)
+        own = jvm.org.apache.hadoop.fs.Path(path)
+        own.getFileSystem(conf).delete(own, True)
+
+
 def write_single_csv(df: DataFrame, csv_path: str, staging_path: str) -> None:
     """Write ``df`` as exactly one headed CSV file at ``csv_path``.
 

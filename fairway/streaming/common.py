@@ -66,6 +66,8 @@ def upsert(updates: DataFrame, table_path: str, keys: Sequence[str],
     spark = updates.sparkSession
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     fresh = materialize(updates.withColumn("bucket", bucket))
+    if fresh.isEmpty():
+        return  # an empty write would leave a table without a schema
     if exists(spark, table_path):
         current = spark.read.parquet(table_path)
         touched = fresh.select("bucket").distinct()
@@ -96,10 +98,15 @@ def run_available(writer, checkpoint: str) -> dict:
     arrived after their window had closed and were dropped by the watermark.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    # A query remembers its latest batches only, so they are gathered while it runs.
+    batches: dict[int, dict] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        batches.update((p["batchId"], p) for p in query.recentProgress if p)
     if query.exception():
         raise query.exception()
-    progress = [p for p in query.recentProgress if p]
+    progress = list(batches.values())
     summary = {
         "batches": len(progress),
         "input_rows": sum(int(p.get("numInputRows", 0) or 0) for p in progress),

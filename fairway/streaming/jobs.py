@@ -121,19 +121,23 @@ def stream_duplicate_key_alerts(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- hourly change counts
 
 
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
 def hourly_change_counts(changes: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Corrections per emission hour, each hour closed ``lateness`` after the latest
     emission seen; later arrivals for a closed hour are dropped, and redelivered copies
     within the lateness are counted once."""
-    event = F.col("emitted_at").cast("timestamp")
+    # The feed's times have no zone; counted from the epoch they are the same in any session.
+    event = F.expr(f"timestamp_seconds(timestampdiff(SECOND, {EPOCH}, emitted_at))")
     counted = (changes.withColumn("event_time", event)
                .withWatermark("event_time", lateness)
                .dropDuplicatesWithinWatermark(["change_id"])
                .groupBy(F.window("event_time", "1 hour")).agg(
                    F.count(F.lit(1)).alias("changes")))
-    return counted.select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-                          F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
-                          "changes")
+    start, end = [F.expr(f"timestampadd(SECOND, unix_seconds(window.{side}), {EPOCH})")
+                  for side in ("start", "end")]
+    return counted.select(start.alias("hour_start"), end.alias("hour_end"), "changes")
 
 
 def run_hourly_change_counts(changes: DataFrame, out_path: str, checkpoint: str,
