@@ -10,8 +10,8 @@ chance of 0.15 to the number of trees at the similarity bound.
 A large group of near copies stays together however often it is dealt out. So a large node
 is first compared in parts, which links such a group through the different parts it has in
 each tree. A node that is one component by then is done. Where one component has most of
-the documents, the others are compared with everything there, in blocks; where none has,
-the node branches.
+the documents, the others are compared with everything there, in blocks, and so they are in
+a node of a few pieces; any other node branches.
 
 Token agreement only selects candidates: links are confirmed on the full shingle sets.
 """
@@ -35,8 +35,10 @@ TOKENS = 32
 #: Tokens by which a large node deals its documents out again.
 BRANCHES = 2
 #: Documents, and shingles of theirs, that are compared in one piece.
-NODE_DOCUMENTS = 1000
+NODE_DOCUMENTS = 4000
 NODE_SHINGLES = 2_000_000
+#: A node of so many pieces at most is compared in blocks sooner than dealt out again.
+BLOCK_PARTS = 8
 
 SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
@@ -252,7 +254,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
         large = large.join(shares.where("outside > 0"), "node")
         if large.isEmpty():
             break
-        tight = 2 * F.col("outside") <= F.col("n")
+        tight = (2 * F.col("outside") <= F.col("n")) | (F.col("parts") <= BLOCK_PARTS)
         blocks = F.ceil(F.col("outside") / NODE_DOCUMENTS).cast("long")
 
         def tasks(block_of: F.Column, part_of: F.Column) -> F.Column:
