@@ -6,54 +6,85 @@ placed last in both directions, so a NULL value ties with the other NULLs in las
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairway.operators.joins import materialize
 
-def rank_expr(value: str, within: Sequence[str] = (), descending: bool = True,
-              eligible: Column | None = None) -> Column:
+
+def rank_expr(value: str, within: Sequence[str] = (), descending: bool = True) -> Column:
     """``rank()`` of ``value`` inside each ``within`` group: 1 + rows strictly better.
 
-    Ties share a rank and leave a gap (1, 1, 3). With ``eligible``, only eligible rows
-    take up places: they sort first, and other rows get NULL.
+    Ties share a rank and leave a gap (1, 1, 3). One task sorts each group, so this is for
+    small groups, or for the first few ranks, which Spark cuts before the shuffle.
     """
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    keys = [order] if eligible is None else [eligible.desc(), order]
-    w = Window.partitionBy(*within).orderBy(*keys) if within else Window.orderBy(*keys)
-    r = F.rank().over(w)
-    return r if eligible is None else F.when(eligible, r)
+    return F.rank().over(Window.partitionBy(*within).orderBy(order))
 
 
 def add_ranks(df: DataFrame, values: Sequence[str], within: Sequence[str] = (),
-              descending: bool = True, eligible: Column | None = None,
-              suffix: str = "_rank", null_value_gets_rank: bool = True,
-              buckets: int | None = None) -> DataFrame:
-    """Add ``<value><suffix>`` rank columns for several values at once.
-
-    By default all ranks share one partitioning, so Spark shuffles once and sorts per
-    value, one task per ``within`` group. With ``buckets``, each value is ranked with
-    ``rank_in_buckets`` instead: one shuffle per value, but spread over many tasks, for
-    groups too large for one task. With ``null_value_gets_rank=False`` a NULL value gets
-    a NULL rank instead of last place.
+              descending: bool = True, suffix: str = "_rank",
+              null_value_gets_rank: bool = True) -> DataFrame:
+    """Add ``<value><suffix>`` rank columns for several values of small groups at once.
+
+    All ranks share one partitioning, so Spark shuffles once and sorts per value. With
+    ``null_value_gets_rank=False`` a NULL value gets a NULL rank instead of last place.
     """
-    if buckets:
-        for v in values:
-            df = rank_in_buckets(df, v, f"{v}{suffix}", within, descending, eligible, buckets)
-            if not null_value_gets_rank:
-                df = df.withColumn(f"{v}{suffix}",
-                                   F.when(F.col(v).isNotNull(), F.col(f"{v}{suffix}")))
-        return df
     cols = {}
     for v in values:
-        r = rank_expr(v, within, descending, eligible)
+        r = rank_expr(v, within, descending)
         if not null_value_gets_rank:
             r = F.when(F.col(v).isNotNull(), r)
         cols[f"{v}{suffix}"] = r
     return df.withColumns(cols)
 
 
+def add_large_group_ranks(df: DataFrame, keys: Sequence[str], within: Sequence[str],
+                          measures: Mapping[str, Column]) -> DataFrame:
+    """Add ``<value>_rank``, highest value first, for groups of any size.
+
+    ``measures`` names each value column and says which rows take up places in its ranks;
+    the others get NULL. ``keys`` identify a row and include ``within``.
+
+    A rank is 1 + the rows with a better value. So the rows are counted per distinct value,
+    the counts of all groups and measures are laid out in order over equal ranges, and each
+    range adds up its own counts on top of the sum of the ranges before it. No task sorts a
+    whole group, and many equal values are one count. ``df`` is read twice: pass a
+    materialized table.
+    """
+    entries = F.array(*[
+        F.struct(F.lit(value).alias("measure"), F.col(value).alias("value"), counted.alias("counted"))
+        for value, counted in measures.items()])
+    long = df.select(*keys, F.inline(entries)).where("counted")
+    group = [*within, "measure"]
+    best_first = F.desc_nulls_last("value")
+    # Written, because a second computation could cut the ranges elsewhere.
+    counts = materialize(
+        long.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("rows"))
+        .repartitionByRange(*group, best_first).withColumn("range", F.spark_partition_id()))
+
+    def rows_before(by: list[str], order: Column) -> Column:
+        earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("rows").over(earlier), F.lit(0))
+
+    # Keys are compared as structs, in which NULL equals NULL.
+    part = F.struct(*group, "range").alias("part")
+    place = F.struct(*group, "value").alias("place")
+    row = F.struct(*keys).alias("row")
+    ranges = counts.groupBy(*group, "range").agg(F.sum("rows").alias("rows")).select(
+        part, rows_before(group, F.col("range")).alias("earlier_ranges"))
+    ranks = (
+        counts.select(part, place, rows_before([*group, "range"], best_first).alias("earlier_values"))
+        .join(ranges, "part")
+        .select("place", (F.col("earlier_ranges") + F.col("earlier_values") + 1).cast("int").alias("rank"))
+    )
+    per_row = long.select(row, "measure", place).join(ranks, "place").groupBy("row").agg(*[
+        F.max(F.when(F.col("measure") == value, F.col("rank"))).alias(f"{value}_rank") for value in measures])
+    return df.withColumn("row", F.struct(*keys)).join(per_row, "row", "left").drop("row")
+
+
 def previous_value(value: str, entity: Sequence[str], period: str) -> Column:
     """``value`` on the entity's previous observed period (NULL for its first period)."""
     return F.lag(value).over(Window.partitionBy(*entity).orderBy(period))
@@ -78,61 +109,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, place_col: str = "rank
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn(place_col, F.row_number().over(w))
-
-
-def rank_in_buckets(df: DataFrame, value: str, out: str, within: Sequence[str] = (),
-                    descending: bool = True, eligible: Column | None = None,
-                    buckets: int = 256, spread: int = 64) -> DataFrame:
-    """Add ``out``: the same rank as ``rank_expr``, computed without one task per group.
-
-    ``rank_expr`` sorts each ``within`` group in a single task, which stalls when a few
-    groups (seasons) hold most rows. Here numeric values are cut into ``buckets``
-    equal-width ranges per group; each range is ranked in its own task, and a small table
-    of per-range counts gives each range the number of better rows before it. NULL and
-    NaN values all tie within their class, so they need no sort: their rows are spread
-    over ``spread`` tasks by a hash and take the rank right after the better classes.
-    The result equals ``rank_expr`` exactly.
-    """
-    from fairway.operators.joins import join_side_table, null_safe_keys
-
-    def attach(big: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
-        renamed = side.select(*[F.col(k).alias(f"_side_{k}") for k in keys],
-                              *[c for c in side.columns if c not in keys])
-        joined = join_side_table(big, renamed, null_safe_keys(big, keys), "left")
-        return joined.drop(*[f"_side_{k}" for k in keys])
-
-    v = F.col(value)
-    ok = F.lit(True) if eligible is None else eligible
-    # Class order, best first: descending puts NaN above numbers, ascending below them;
-    # NULL is last either way.
-    nan_cls = 0 if descending else 2
-    num_cls = 1
-    cls = F.when(v.isNull(), 3).when(F.isnan(v), nan_cls).otherwise(num_cls)
-    key = -v if descending else v
-    by = list(within) or ["_all"]
-    base = df.withColumns({"_ok": ok, "_cls": cls, "_key": key, "_all": F.lit(0)})
-
-    is_num = (F.col("_cls") == num_cls) & F.col("_ok")
-    bounds = base.where(is_num).groupBy(*by).agg(F.min("_key").alias("_lo"),
-                                                 F.max("_key").alias("_hi"))
-    with_bounds = attach(base, bounds, by)
-    width_b = F.width_bucket(F.col("_key"), F.col("_lo"), F.col("_hi"), F.lit(buckets))
-    bucket = F.when(F.col("_cls") != num_cls, F.lit(0)).when(
-        F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.coalesce(width_b, F.lit(1)), F.lit(buckets)))
-    salted = F.when(F.col("_cls") == num_cls, F.col("_bucket").cast("long")).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-    rows = with_bounds.withColumn("_bucket", bucket).withColumn("_part", salted)
-
-    counts = rows.where(F.col("_ok")).groupBy(*by, "_cls", "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_cls", "_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    with_offsets = attach(rows, offsets.drop("_n"), [*by, "_cls", "_bucket"])
-
-    local = F.rank().over(Window.partitionBy(*by, "_cls", "_part").orderBy(
-        F.col("_ok").desc(), F.col("_key").asc()))
-    rank = F.when(F.col("_ok"), (F.coalesce(F.col("_offset"), F.lit(0)) + F.when(
-        F.col("_cls") == num_cls, local).otherwise(1)).cast("int"))
-    return with_offsets.withColumn(out, rank).select(*df.columns, out)

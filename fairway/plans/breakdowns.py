@@ -17,7 +17,7 @@ from fairway.plans.golf import (
     PLAYER_SEASON_STATS_SQL,
     cleaned_results,
     course_aggregates,
-    player_season_stats_frame,
+    player_season_trends_frame,
 )
 from fairway.schema import MIN_TOURNAMENTS_FOR_RANKING
 
@@ -137,12 +137,12 @@ def tournament_field_summary(spark: SparkSession, root: str) -> DataFrame:
 def season_overview(spark: SparkSession, root: str) -> DataFrame:
     """Rows, tournaments, players, rank-eligible players and coverage per season."""
     cleaned = cleaned_results(spark, root)
-    return build_season_overview(cleaned, player_season_stats_frame(spark, root))
+    return build_season_overview(cleaned, player_season_trends_frame(spark, root))
 
 
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     """One line per player: seasons, starts, wins, career strokes gained, best season."""
-    return build_player_career_summary(player_season_stats_frame(spark, root))
+    return build_player_career_summary(player_season_trends_frame(spark, root))
 
 
 # ----------------------------------------------------- the same results in DuckDB SQL

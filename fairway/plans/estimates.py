@@ -12,7 +12,7 @@ from fairway.plans.golf import (
     CLEANED_RESULTS_SQL,
     PLAYER_SEASON_STATS_SQL,
     cleaned_results,
-    player_season_stats_frame,
+    player_season_trends_frame,
 )
 from fairway.schema import MIN_TOURNAMENTS_FOR_RANKING
 
@@ -44,7 +44,7 @@ def build_course_adjusted_scoring(cleaned: DataFrame) -> DataFrame:
 
 def sg_trend_regression(spark: SparkSession, root: str) -> DataFrame:
     """How much of a season's average strokes gained carries into the next observed one."""
-    return build_sg_trend_regression(player_season_stats_frame(spark, root))
+    return build_sg_trend_regression(player_season_trends_frame(spark, root))
 
 
 def course_adjusted_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def build_sg_category_correlation(stats: DataFrame,
 
 def sg_category_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per season and category, how closely the category tracks total strokes gained."""
-    return build_sg_category_correlation(player_season_stats_frame(spark, root))
+    return build_sg_category_correlation(player_season_trends_frame(spark, root))
 
 
 SG_CATEGORY_CORRELATION_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fairway.functions import finish_position
 from fairway.operators.joins import materialize
 from fairway.operators.keys import drop_repeated_keys
-from fairway.operators.ranking import add_ranks, previous_value
+from fairway.operators.ranking import add_large_group_ranks, add_ranks, previous_value
 from fairway.schema import (
     COURSE_SG_CATEGORIES,
     FILLER_COLUMNS,
@@ -98,33 +98,29 @@ def aggregate_player_seasons(cleaned: DataFrame) -> DataFrame:
         "wins", "top_5_finishes", "top_10_finishes", "cuts_made")
 
 
-def add_player_season_windows(per_season: DataFrame,
-                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING,
-                              rank_buckets: int | None = None) -> DataFrame:
-    """Season ranks and the change against the previous observed season.
-
-    Ranks sort each season in one task; when seasons hold too many player-seasons for
-    that, ``rank_buckets`` spreads each season over value ranges (same ranks).
-    """
+def add_season_trend(per_season: DataFrame) -> DataFrame:
+    """The previous observed season's average and the change against it."""
     prev = previous_value("avg_sg_total", ["player_id"], "season")
-    with_trend = per_season.withColumn("sg_total_prev_season", prev).withColumn(
+    return per_season.withColumn("sg_total_prev_season", prev).withColumn(
         "sg_total_delta", F.col("avg_sg_total") - F.col("sg_total_prev_season"))
 
+
+def add_player_season_windows(per_season: DataFrame,
+                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING) -> DataFrame:
+    """Season ranks and the change against the previous observed season."""
     eligible = F.col("tournaments_played") >= min_tournaments
-    ranked = add_ranks(with_trend, [f"avg_sg_{c}" for c in SG_CATEGORIES], ["season"],
-                       eligible=eligible, buckets=rank_buckets)
-    ranked = ranked.withColumns({
+    measures = {f"avg_sg_{c}": eligible for c in SG_CATEGORIES}
+    measures |= {f"sum_sg_{c}": F.lit(True) for c in SG_CATEGORIES}
+    ranked = add_large_group_ranks(materialize(add_season_trend(per_season)),
+                                   ["season", "player_id"], ["season"], measures)
+    return ranked.withColumns({
         f"avg_sg_{c}_rank": F.when(F.col("player_id").isNotNull(), F.col(f"avg_sg_{c}_rank"))
         for c in SG_CATEGORIES
-    })
-    ranked = add_ranks(ranked, [f"sum_sg_{c}" for c in SG_CATEGORIES], ["season"],
-                       buckets=rank_buckets)
-    return ranked.select(*PLAYER_SEASON_COLUMNS)
+    }).select(*PLAYER_SEASON_COLUMNS)
 
 
 def build_player_season_stats(cleaned: DataFrame,
-                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING,
-                              rank_buckets: int | None = None) -> DataFrame:
+                              min_tournaments: int = MIN_TOURNAMENTS_FOR_RANKING) -> DataFrame:
     """One row per (season, player_id) of cleaned results; a NULL id is one group.
 
     * ``player`` is the smallest name spelling of the id (deterministic).
@@ -132,11 +128,10 @@ def build_player_season_stats(cleaned: DataFrame,
     * ``sum_sg_*_rank`` ranks every row of the season; NULL sums tie in last place.
     * ``avg_sg_*_rank`` ranks only rows with ``min_tournaments`` or more starts; the
       other rows, and rows without a player id, get NULL (an eligible NULL-id row still
-      takes up its place). Eligible rows sort first, so no filter-and-join-back is needed.
+      takes up its place).
     * ``sg_total_prev_season`` is the player's previous *observed* season's average.
     """
-    return add_player_season_windows(aggregate_player_seasons(cleaned), min_tournaments,
-                                     rank_buckets)
+    return add_player_season_windows(aggregate_player_seasons(cleaned), min_tournaments)
 
 
 # ------------------------------------------------------------------------ course table
@@ -186,28 +181,17 @@ def cleaned_results(spark: SparkSession, root: str) -> DataFrame:
     return clean(player_results(spark, root))
 
 
-# A season with more player-seasons than this is ranked over value ranges instead of in
-# one task; each range then holds about RANK_ROWS_PER_TASK rows.
-RANK_ROWS_PER_SEASON_TASK = 5_000_000
-RANK_ROWS_PER_TASK = 1_000_000
-
-
-def rank_buckets_for(per_season: DataFrame) -> int | None:
-    """How many value ranges the season ranks need: None while every season fits a task."""
-    largest = per_season.groupBy("season").count().agg(F.max("count")).first()[0] or 0
-    if largest <= RANK_ROWS_PER_SEASON_TASK:
-        return None
-    return min(4096, -(-largest // RANK_ROWS_PER_TASK))
+def player_season_stats_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The player-season table of the results under ``root``."""
+    return build_player_season_stats(cleaned_results(spark, root))
 
 
-def player_season_stats_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The player-season table of the results under ``root``.
+def player_season_trends_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The player-season table without its ranks.
 
-    The aggregate is materialized first (cutting the lineage back to the raw scan) and
-    its largest season decides how the season ranks are computed.
+    Nothing is stored on the way, so a query reads only the columns it uses.
     """
-    per_season = materialize(aggregate_player_seasons(cleaned_results(spark, root)))
-    return add_player_season_windows(per_season, rank_buckets=rank_buckets_for(per_season))
+    return add_season_trend(aggregate_player_seasons(cleaned_results(spark, root)))
 
 
 def course_difficulty_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -101,11 +101,13 @@ def incremental_season_stats_refresh(spark: SparkSession, root: str) -> DataFram
     raw = player_results(spark, root)
     feed = result_changes(spark, root)
     last = feed.agg(F.max("received_at")).first()[0]
+    if last is None:  # nothing has ever arrived
+        return build_player_season_stats(clean(raw))
     cutoff = last - dt.timedelta(days=1)
     earlier = feed.where(F.col("received_at") <= F.lit(cutoff))
     arrived = feed.where(F.col("received_at") > F.lit(cutoff))
     merged_before = merge_corrections(raw, earlier)
     merged_after = merge_corrections(raw, feed)
-    stored = build_player_season_stats(clean(merged_before))
+    stored = aggregate_player_seasons(clean(merged_before))
     groups = touched_groups(merged_before, merged_after, arrived)
     return refresh_player_season_stats(stored, merged_after, groups)

@@ -22,7 +22,7 @@ from fairway.plans.golf import (
     build_course_difficulty,
     clean,
     cleaned_results,
-    player_season_stats_frame,
+    player_season_trends_frame,
 )
 from fairway.schema import FIRST_SEASON_EXCLUDED, RAW_RESULT_FIELDS, RESULT_KEY
 from fairway.sources.tables import player_results
@@ -407,17 +407,17 @@ def cleaning_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_tournaments_played(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, deviation, minimum, quartiles and maximum of starts per player-season."""
-    return build_describe_tournaments_played(player_season_stats_frame(spark, root))
+    return build_describe_tournaments_played(player_season_trends_frame(spark, root))
 
 
 def exact_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Interpolated quantiles of starts per player-season, to choose the start minimum."""
-    return build_exact_quantiles(player_season_stats_frame(spark, root))
+    return build_exact_quantiles(player_season_trends_frame(spark, root))
 
 
 def approx_tournaments_played_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based quantiles of starts per player-season, for very large tables."""
-    return build_approx_quantiles(player_season_stats_frame(spark, root))
+    return build_approx_quantiles(player_season_trends_frame(spark, root))
 
 
 def uncovered_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -459,12 +459,12 @@ def null_rate_in_slice(spark: SparkSession, root: str, name: str | None = None,
 def trace_null_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows behind one-start player-seasons whose average total is NULL."""
     raw = player_results(spark, root)
-    return build_trace_null_summaries(raw, player_season_stats_frame(spark, root))
+    return build_trace_null_summaries(raw, player_season_trends_frame(spark, root))
 
 
 def entity_search(spark: SparkSession, root: str,
                   fragment: str = DEFAULT_NAME_FRAGMENT) -> DataFrame:
-    return build_entity_search(player_season_stats_frame(spark, root), fragment)
+    return build_entity_search(player_season_trends_frame(spark, root), fragment)
 
 
 def entity_drilldown(spark: SparkSession, root: str, name: str | None = None,

@@ -14,6 +14,7 @@ from fairway.plans.golf import (
     cleaned_results,
     course_difficulty_frame,
     player_season_stats_frame,
+    player_season_trends_frame,
 )
 from fairway.schema import MIN_TOURNAMENTS_FOR_RANKING, SG_CATEGORIES
 
@@ -163,7 +164,7 @@ def build_consistency_check(stats: DataFrame, cleaned: DataFrame,
 
 def report_player_trend(spark: SparkSession, root: str) -> DataFrame:
     """Season-by-season strokes gained split into short game and long game."""
-    return build_player_trend(player_season_stats_frame(spark, root))
+    return build_player_trend(player_season_trends_frame(spark, root))
 
 
 def report_total_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -183,12 +184,12 @@ def report_course_difficulty(spark: SparkSession, root: str) -> DataFrame:
 
 def season_top3_by_average(spark: SparkSession, root: str) -> DataFrame:
     """Each season's best three averages with no minimum: exposes small-sample leaders."""
-    return build_season_top3(player_season_stats_frame(spark, root))
+    return build_season_top3(player_season_trends_frame(spark, root))
 
 
 def group_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Each season's leaders by average strokes gained, with their starts."""
-    return build_group_leaders(player_season_stats_frame(spark, root))
+    return build_group_leaders(player_season_trends_frame(spark, root))
 
 
 def top_ranks_per_group(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +204,7 @@ def season_category_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def most_improved_players(spark: SparkSession, root: str) -> DataFrame:
     """Per season, the ten eligible players who gained most on their previous season."""
-    return build_most_improved(player_season_stats_frame(spark, root))
+    return build_most_improved(player_season_trends_frame(spark, root))
 
 
 def rank_eligibility_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +214,7 @@ def rank_eligibility_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def skipped_season_trends(spark: SparkSession, root: str) -> DataFrame:
     """Season-over-season changes that bridge seasons the player missed."""
-    return build_skipped_season_trends(player_season_stats_frame(spark, root))
+    return build_skipped_season_trends(player_season_trends_frame(spark, root))
 
 
 def season_stats_consistency_check(spark: SparkSession, root: str) -> DataFrame:

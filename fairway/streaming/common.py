@@ -8,15 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.operators.joins import materialize
-
-UPSERT_BUCKETS = 64
+# Files of a micro-batch, so that a stream works off a long backlog in steps.
+FILES_PER_BATCH = 1000
 
 log = logging.getLogger(__name__)
 
 
 def stream_table(spark: SparkSession, folder: str, file_pattern: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``file_pattern``.
 
     New matching files are picked up as they land; the schema is taken from the files
@@ -24,9 +23,7 @@ def stream_table(spark: SparkSession, folder: str, file_pattern: str,
     """
     schema = spark.read.option("pathGlobFilter", file_pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def stream_named_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,49 +42,22 @@ def _status(spark: SparkSession, path: str):
     return fs.getFileStatus(p) if fs.exists(p) else None
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return _status(spark, path) is not None
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return status is not None and status.isDirectory()
 
 
-def upsert(updates: DataFrame, table_path: str, keys: Sequence[str],
-           buckets: int = UPSERT_BUCKETS) -> None:
-    """Replace the rows of ``table_path`` whose key appears in ``updates``.
+def upsert_sink(table_path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for ``read_upserted`` tables: each row replaces the
+    earlier one of its key.
 
-    The table is partitioned by a hash bucket of the key, and only the buckets that the
-    updates touch are rewritten (dynamic partition overwrite), so a micro-batch costs in
-    proportion to what it changes. Keys match NULL to NULL. Replaying the same updates
-    gives the same table, which makes the sink safe for a replayed micro-batch.
+    Every micro-batch gets a folder of its own. It costs what it changes, and no earlier
+    row is touched: a stop while writing spoils only the batch's own folder, which the
+    replayed batch writes again. A batch without rows still stores its columns. A table
+    belongs to one stream checkpoint, whose batch numbers order it.
     """
-    spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    fresh = materialize(updates.withColumn("bucket", bucket))
-    if fresh.isEmpty():
-        return  # an empty write would leave a table without a schema
-    if exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        touched = fresh.select("bucket").distinct()
-        old = current.join(touched, "bucket", "left_semi")
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(fresh[k])
-            cond = c if cond is None else cond & c
-        kept = old.join(fresh.select(*keys), cond, "left_anti")
-        merged = materialize(kept.unionByName(fresh.select(*kept.columns)))
-    else:
-        merged = fresh
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
-
-
-def upsert_sink(table_path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function upserting each micro-batch into ``table_path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table_path, keys)
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
     return write
 
 
@@ -118,5 +88,9 @@ def run_available(writer, checkpoint: str) -> dict:
     return summary
 
 
-def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("bucket")
+def read_upserted(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key (NULL is a key) in a table written by ``upsert_sink``."""
+    rows = spark.read.parquet(table_path)
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, "batch")])
+    latest = rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("latest"))
+    return latest.select(*keys, "latest.*")

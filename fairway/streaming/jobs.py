@@ -16,7 +16,6 @@ from fairway.functions import finish_position
 from fairway.schema import FIRST_SEASON_EXCLUDED, RESULT_KEY
 from fairway.session import source_dir
 from fairway.streaming.common import (
-    exists,
     read_upserted,
     run_available,
     stream_named_table,
@@ -25,7 +24,7 @@ from fairway.streaming.common import (
 
 # Version of the state and table layout under each job's folder; a change to a job's
 # aggregation gets a new version, so a restart never reads state of another layout.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 LATEST_COLUMNS = ["season", "op", "finish", "made_cut", "strokes", "hole_par", "sg_putt",
                   "sg_arg", "sg_app", "sg_ott", "sg_t2g", "sg_total", "change_id", "emitted_at"]
@@ -52,14 +51,14 @@ def latest_change_state(changes: DataFrame) -> DataFrame:
 
 def run_latest_results(changes: DataFrame, table_path: str, checkpoint: str) -> None:
     writer = (latest_change_state(changes).writeStream.outputMode("update")
-              .foreachBatch(upsert_sink(table_path, RESULT_KEY)))
+              .foreachBatch(upsert_sink(table_path)))
     run_available(writer, checkpoint)
 
 
 def stream_latest_results(spark: SparkSession, root: str) -> DataFrame:
     table, checkpoint = _work(spark, root, "latest_results")
     run_latest_results(stream_named_table(spark, root, "result_changes"), table, checkpoint)
-    return read_upserted(spark, table).select(*RESULT_KEY, *LATEST_COLUMNS)
+    return read_upserted(spark, table, RESULT_KEY).select(*RESULT_KEY, *LATEST_COLUMNS)
 
 
 # ------------------------------------------------------------------ season totals
@@ -77,15 +76,15 @@ def season_totals_state(results: DataFrame,
 
 def run_season_totals(results: DataFrame, table_path: str, checkpoint: str) -> None:
     writer = (season_totals_state(results).writeStream.outputMode("update")
-              .foreachBatch(upsert_sink(table_path, ["season", "player_id"])))
+              .foreachBatch(upsert_sink(table_path)))
     run_available(writer, checkpoint)
 
 
 def stream_season_totals(spark: SparkSession, root: str) -> DataFrame:
     table, checkpoint = _work(spark, root, "season_totals")
     run_season_totals(stream_named_table(spark, root, "player_results"), table, checkpoint)
-    return read_upserted(spark, table).select("season", "player_id", "rows", "sum_sg_total",
-                                              "wins")
+    return read_upserted(spark, table, ["season", "player_id"]).select(
+        "season", "player_id", "rows", "sum_sg_total", "wins")
 
 
 # ------------------------------------------------------------- repeated-key alerts
@@ -102,7 +101,7 @@ def run_duplicate_key_alerts(results: DataFrame, table_path: str, checkpoint: st
     """Flag a key in the alert table in the micro-batch where its second row arrives;
     later rows of the key update its count."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_sink(table_path, RESULT_KEY)(batch.where(F.col("row_count") >= 2), batch_id)
+        upsert_sink(table_path)(batch.where(F.col("row_count") >= 2), batch_id)
 
     writer = key_count_state(results).writeStream.outputMode("update").foreachBatch(write)
     run_available(writer, checkpoint)
@@ -112,10 +111,7 @@ def stream_duplicate_key_alerts(spark: SparkSession, root: str) -> DataFrame:
     table, checkpoint = _work(spark, root, "duplicate_key_alerts")
     run_duplicate_key_alerts(stream_named_table(spark, root, "player_results"), table,
                              checkpoint)
-    if not exists(spark, table):
-        return spark.createDataFrame([], "tournament_id bigint, player_id bigint, "
-                                         "row_count bigint")
-    return read_upserted(spark, table).select(*RESULT_KEY, "row_count")
+    return read_upserted(spark, table, RESULT_KEY).select(*RESULT_KEY, "row_count")
 
 
 # ------------------------------------------------------------- hourly change counts

@@ -150,12 +150,12 @@ def test_gated_rank_equals_filter_rank_and_join_back(spark, sf001):
     assert mismatch.count() == 0
 
 
-def test_summary_plan_has_no_python_and_no_join(spark, sf001):
+def test_unranked_summary_starts_no_job_and_has_no_python_and_no_join(spark, sf001):
     cleaned = spark.read.parquet(f"{sf001}/player_results.parquet").withColumn(
         "finish_position", finish_position("finish"))
     tracker = spark.sparkContext.statusTracker()
     jobs_before = len(tracker.getJobIdsForGroup())
-    stats = golf.build_player_season_stats(cleaned)
+    stats = golf.add_season_trend(golf.aggregate_player_seasons(cleaned))
     assert len(tracker.getJobIdsForGroup()) == jobs_before
     plan = stats._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan

@@ -1,11 +1,12 @@
-"""The bucketed rank equals the single-window rank, with ties, NULL, NaN and gating."""
+"""Ranks of large groups equal a plain window, with ties, NULL, NaN and gating."""
 
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fairway.operators.ranking import rank_expr, rank_in_buckets
+from fairway.operators.ranking import add_large_group_ranks
 
 
 @pytest.fixture(scope="module")
@@ -15,65 +16,33 @@ def frame(spark):
     for i in range(3000):
         season = rng.choice([2017, 2018, 2019, None])
         kind = rng.random()
-        # Made-up values for the test: many ties, NULLs, NaNs and a single-value group.
+        # Made-up values for the test: many ties, NULLs, NaNs, signed zeros, one far value
+        # that most others lie close together from, and a single-value group.
         if kind < 0.15:
             v = None
         elif kind < 0.2:
             v = float("nan")
         elif kind < 0.5:
-            v = float(rng.randint(-3, 3))
+            v = rng.choice([-1.0, -0.0, 0.0, 1.0])
         else:
-            v = rng.uniform(-5, 5)
-        rows.append((i, season, v, rng.randint(1, 20)))
-    rows += [(10_000 + i, 2030, 1.5, 12) for i in range(5)]
-    return spark.createDataFrame(rows, "id long, season int, v double, starts int")
+            v = rng.uniform(-1e-6, 1e-6)
+        rows.append((i, season, v, rng.uniform(-5, 5), rng.randint(1, 20)))
+    rows += [(10_000, 2017, 1e9, 0.0, 12)]
+    rows += [(10_001 + i, 2030, 1.5, 0.5, 12) for i in range(5)]
+    return spark.createDataFrame(rows, "id long, season int, v double, w double, starts int")
 
 
-@pytest.mark.parametrize("descending", [True, False])
-@pytest.mark.parametrize("gated", [False, True])
-@pytest.mark.parametrize("buckets", [1, 7, 256])
-def test_bucketed_rank_equals_window_rank(frame, descending, gated, buckets):
-    eligible = (F.col("starts") >= 10) if gated else None
-    want = frame.withColumn("r", rank_expr("v", ["season"], descending, eligible))
-    got = rank_in_buckets(frame, "v", "r", ["season"], descending, eligible, buckets=buckets,
-                          spread=5)
-    assert sorted((r.id, r.r) for r in got.collect()) == sorted(
-        (r.id, r.r) for r in want.collect())
+def test_large_group_ranks_equal_window_ranks(frame):
+    eligible = F.col("starts") >= 10
 
+    def window(value, first):
+        return F.rank().over(Window.partitionBy("season").orderBy(*first, F.desc_nulls_last(value)))
 
-def test_bucketed_rank_without_groups(frame):
-    want = frame.withColumn("r", rank_expr("v", [], True))
-    got = rank_in_buckets(frame, "v", "r", [], True, buckets=16)
-    assert sorted((r.id, r.r) for r in got.collect()) == sorted(
-        (r.id, r.r) for r in want.collect())
+    want = frame.select("id", F.when(eligible, window("v", [eligible.desc()])), window("w", []))
+    got = add_large_group_ranks(frame, ["season", "id"], ["season"], {"v": eligible, "w": F.lit(True)})
+    assert sorted(got.select("id", "v_rank", "w_rank").collect()) == sorted(want.collect())
 
 
-def test_player_season_stats_with_bucketed_ranks(spark, odd):
-    from fairway.plans import golf
-
-    cleaned = golf.cleaned_results(spark, odd)
-    plain = golf.build_player_season_stats(cleaned)
-    spread = golf.build_player_season_stats(cleaned, rank_buckets=32)
-    assert sorted(map(repr, plain.collect())) == sorted(map(repr, spread.collect()))
-
-
-def test_rank_strategy_follows_season_size(spark, monkeypatch):
-    from fairway.plans import golf
-
-    per_season = spark.createDataFrame([(2020, i) for i in range(30)] + [(2021, 1)],
-                                       "season int, player_id bigint")
-    assert golf.rank_buckets_for(per_season) is None
-    monkeypatch.setattr(golf, "RANK_ROWS_PER_SEASON_TASK", 10)
-    monkeypatch.setattr(golf, "RANK_ROWS_PER_TASK", 4)
-    assert golf.rank_buckets_for(per_season) == 8
-
-
-def test_job_with_forced_range_ranks_equals_window_ranks(spark, sf0001, monkeypatch):
-    from fairway.plans import golf
-
-    want = sorted(map(repr, golf.build_player_season_stats(
-        golf.cleaned_results(spark, sf0001)).collect()))
-    monkeypatch.setattr(golf, "RANK_ROWS_PER_SEASON_TASK", 10)
-    monkeypatch.setattr(golf, "RANK_ROWS_PER_TASK", 25)
-    got = sorted(map(repr, golf.player_season_stats_frame(spark, sf0001).collect()))
-    assert got == want
+def test_ranks_of_an_empty_table(frame):
+    got = add_large_group_ranks(frame.where("false"), ["season", "id"], ["season"], {"v": F.lit(True)})
+    assert got.collect() == []

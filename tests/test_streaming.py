@@ -7,6 +7,7 @@ import random
 import pandas as pd
 import pytest
 
+from fairway.schema import RESULT_KEY
 from fairway.streaming import jobs
 from fairway.streaming.common import read_upserted, stream_table
 from tests.conftest import assert_same_rows, duck
@@ -47,8 +48,8 @@ def test_latest_results_survive_restart_in_any_order(spark, sf001, tmp_path):
             os.rename(p, inbox / os.path.basename(p))
         stream = stream_table(spark, str(inbox), "*.parquet", max_files_per_trigger=1)
         jobs.run_latest_results(stream, table, checkpoint)
-    got = read_upserted(spark, table).select("tournament_id", "player_id",
-                                             *jobs.LATEST_COLUMNS)
+    got = read_upserted(spark, table, RESULT_KEY).select("tournament_id", "player_id",
+                                                         *jobs.LATEST_COLUMNS)
     assert_same_rows(got, jobs.STREAM_LATEST_RESULTS_SQL, sf001)
 
 
@@ -64,8 +65,8 @@ def test_season_totals_restart_does_not_double_count(spark, sf001, tmp_path):
             os.rename(p, inbox / os.path.basename(p))
         stream = stream_table(spark, str(inbox), "*.parquet", max_files_per_trigger=1)
         jobs.run_season_totals(stream, table, checkpoint)
-    got = read_upserted(spark, table).select("season", "player_id", "rows", "sum_sg_total",
-                                             "wins")
+    got = read_upserted(spark, table, ["season", "player_id"]).select(
+        "season", "player_id", "rows", "sum_sg_total", "wins")
     assert_same_rows(got, jobs.STREAM_SEASON_TOTALS_SQL, sf001)
 
 
@@ -113,5 +114,5 @@ def test_duplicate_key_alerts_survive_restart(spark, odd, tmp_path):
             os.rename(p, inbox / os.path.basename(p))
         stream = stream_table(spark, str(inbox), "*.parquet", max_files_per_trigger=1)
         jobs.run_duplicate_key_alerts(stream, table, checkpoint)
-    got = read_upserted(spark, table).select("tournament_id", "player_id", "row_count")
+    got = read_upserted(spark, table, RESULT_KEY).select("tournament_id", "player_id", "row_count")
     assert_same_rows(got, jobs.STREAM_DUPLICATE_KEY_ALERTS_SQL, odd)
