@@ -25,6 +25,7 @@ from fairway.plans.golf import (
     aggregate_player_seasons,
     build_player_season_stats,
     clean,
+    player_season_stats_frame,
 )
 from fairway.schema import (
     FIRST_SEASON_EXCLUDED,
@@ -91,6 +92,31 @@ def refresh_player_season_stats(stored: DataFrame, merged_after: DataFrame,
         *PLAYER_SEASON_COLUMNS)
 
 
+def build_correction_rank_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Player-seasons whose ten-start average rank differs between two player-season tables.
+
+    A row missing on one side has no rank there. Overtaken players count too.
+    """
+    def side(stats: DataFrame, name: str) -> DataFrame:
+        return stats.where(F.col("player_id").isNotNull()).select(*GROUP, F.struct(
+            "player", "avg_sg_total_rank", "avg_sg_total", "tournaments_played").alias(name))
+
+    both = side(before, "before").join(side(after, "after"), GROUP, "full")
+    moved = ~F.col("before.avg_sg_total_rank").eqNullSafe(F.col("after.avg_sg_total_rank"))
+    return both.where(moved).select(
+        *GROUP, F.coalesce("before.player", "after.player").alias("player"),
+        *[F.col(f"{s}.avg_sg_total_rank").alias(f"rank_{s}") for s in ("before", "after")],
+        *[F.col(f"{s}.avg_sg_total").alias(f"avg_{s}") for s in ("before", "after")],
+        *[F.coalesce(f"{s}.tournaments_played", F.lit(0)).alias(f"starts_{s}")
+          for s in ("before", "after")])
+
+
+def correction_rank_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose place on a season's average board the corrections change."""
+    return build_correction_rank_impact(player_season_stats_frame(spark, root),
+                                        incremental_season_stats_refresh(spark, root))
+
+
 def incremental_season_stats_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Corrections received on the last day of the feed are the new arrivals.
 

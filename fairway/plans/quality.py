@@ -320,9 +320,24 @@ def build_frequent_courses(raw: DataFrame, min_share: float = 0.05) -> DataFrame
         F.col("est_rows") >= F.lit(min_share) * F.col("_n")).drop("_n")
 
 
+def build_course_spelling_map(raw: DataFrame) -> DataFrame:
+    """Each course spelling with the commonest one (ties: the smallest) that differs from it
+    in letter case and outer spaces only."""
+    spellings = raw.where(F.col("course").isNotNull()).groupBy("course").agg(
+        F.count(F.lit(1)).alias("rows"))
+    venue = Window.partitionBy(F.lower(F.trim("course")))
+    commonest = F.min(F.struct(-F.col("rows"), F.col("course").alias("name"))).over(venue)
+    return spellings.select("course", commonest["name"].alias("standard_course"), "rows")
+
+
 # ------------------------------------------------------------------------------- jobs
 
 
+def course_spelling_map(spark: SparkSession, root: str) -> DataFrame:
+    """One name for all spellings of a venue, so that it isn't ranked as several."""
+    return build_course_spelling_map(player_results(spark, root))
+
+
 def profile_shape(spark: SparkSession, root: str) -> DataFrame:
     """Shape of the raw results: row count and each column's position, name and type."""
     return profiling.shape(player_results(spark, root))
@@ -725,3 +740,9 @@ SELECT course, est_rows FROM (
   FROM player_results GROUP BY course)
 WHERE est_rows >= 0.05 * n
 """
+
+COURSE_SPELLING_MAP_SQL = """
+SELECT course, first_value(course) OVER (PARTITION BY lower(trim(course, ' '))
+                                         ORDER BY rows DESC, course) AS standard_course, rows
+FROM (SELECT course, count(*) AS rows FROM player_results WHERE course IS NOT NULL GROUP BY course)
+"""
