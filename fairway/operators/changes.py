@@ -24,7 +24,7 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
     """The latest change of each key: greatest ``order`` values, compared left to right.
 
     ``max_by`` aggregates map-side, so a key with many changes costs one partial row per
-    task; nothing is sorted.
+    task. Spark sorts each task's changes by key for it.
     """
     payload = [c for c in changes.columns if c not in keys]
     latest = F.max_by(F.struct(*payload), F.struct(*order)).alias("_latest")
