@@ -2,26 +2,28 @@
 
 States are word sequences; a state's arcs give the probability of a next word, discounted by
 a fixed amount, and its failure arc leads to the sequence without its first word, at a
-weight that makes all probabilities add up to one. The automaton holds every n-gram that
-makes up at least one in ``STATES`` of the corpus, hence at most so many of each length, and
-goes to every task. Below it lies the plain word distribution, in which each word has its
-exact count however rare it is; counts of words outside the automaton are joined, not sent.
+weight that makes all probabilities add up to one. Every n-gram of the corpus has an arc,
+however rare it is, and below all states lies the plain word distribution. The automaton is
+a stored table. Only its frequent n-grams go to every task; each piece of the texts gets the
+others that it needs through a join, in which no n-gram gathers many rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.llm.storage import stored
-from fairway.llm.words import mix, slices, split_words
+from fairway.llm.words import distinct_in_rows, mix, slices, split_words
 
 ORDER = 3
+#: An n-gram goes to every task if it makes up at least one in so many tokens.
 STATES = 1 << 20
 DISCOUNT = 0.5
 #: The token that ends every text.
@@ -59,47 +61,57 @@ def sequences(tokens: Tokens, length: int) -> np.ndarray:
     return joined
 
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted value in the sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    slot = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[slot] == wanted, slot, -1)
+class Arcs(NamedTuple):
+    """Hashes of n-grams in order, log10 probability of the last word after the others, and
+    log10 weight of the failure arc taken from the whole n-gram."""
 
-
-class Level(NamedTuple):
-    """N-grams of one length: sorted hashes, counts, log10 probability of the last word after
-    the others, and log10 weight of the failure arc taken from the whole n-gram."""
-
-    grams: np.ndarray
-    count: np.ndarray
+    gram: np.ndarray
     arc: np.ndarray
     failure: np.ndarray
 
-
-class Automaton(NamedTuple):
-    tokens: int
-    words: int
-    levels: list[Level]
-
-    def of_tokens(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probability of each token, and which of them lack the share of their word.
-
-        A state is the longest known sequence that ends at a token, so the states along a
-        text, and the arcs and failure arcs taken between them, follow for all tokens at once.
-        """
-        total, open_ = np.zeros(len(tokens.hash)), np.ones(len(tokens.hash), dtype=bool)
-        found = [_places(level.grams, sequences(tokens, k)) for k, level in enumerate(self.levels, 1)]
-        for length in range(len(self.levels), 0, -1):
-            here, level = found[length - 1], self.levels[length - 1]
-            taken = open_ & (here >= 0)
-            total[taken] += level.arc[here[taken]]
-            open_ &= ~taken
-            if length > 1:
-                before = np.append(-1, found[length - 2][:-1])
-                failing = open_ & (before >= 0) & (tokens.place >= length - 1)
-                total[failing] += self.levels[length - 2].failure[before[failing]]
-        return total, open_
+    @classmethod
+    def of_table(cls, table: pa.Table) -> Arcs:
+        gram = table.column("gram").to_numpy().view(np.uint64)
+        order = np.argsort(gram)
+        return cls(gram[order], *[table.column(c).to_numpy()[order] for c in ("arc", "failure")])
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Index of each wanted n-gram, or -1."""
+        if not len(self.gram):
+            return np.full(len(wanted), -1)
+        slot = np.minimum(np.searchsorted(self.gram, wanted), len(self.gram) - 1)
+        return np.where(self.gram[slot] == wanted, slot, -1)
+
+
+def _looked_up(tables: list[Arcs], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each n-gram is known, its arc and its failure arc; zeros where it is not."""
+    known, arc, failure = np.zeros(len(wanted), bool), np.zeros(len(wanted)), np.zeros(len(wanted))
+    for table in tables:
+        at = table.places(wanted)
+        hit = at >= 0
+        known |= hit
+        arc[hit], failure[hit] = table.arc[at[hit]], table.failure[at[hit]]
+    return known, arc, failure
+
+
+def walk(tokens: Tokens, tables: list[Arcs], order: int, unseen: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of each token, the same under the plain distribution, and if it is known.
+
+    A state is the longest known sequence that ends at a token, so the states along a text,
+    and the arcs and failure arcs taken between them, follow for all tokens at once.
+    ``unseen`` is the log-probability of an unknown word.
+    """
+    found = [_looked_up(tables, sequences(tokens, k)) for k in range(1, order + 1)]
+    total, open_ = np.zeros(len(tokens.hash)), np.ones(len(tokens.hash), dtype=bool)
+    for length in range(order, 0, -1):
+        known, arc, _ = found[length - 1]
+        total += np.where(open_ & known, arc, 0)
+        open_ &= ~known
+        if length > 1:
+            before = np.append(0.0, found[length - 2][2])[:-1]
+            total += np.where(open_ & (tokens.place >= length - 1), before, 0)
+    known, arc, _ = found[0]
+    return total + np.where(open_, unseen, 0), np.where(known, arc, unseen), known
 
 
 def word_share(count, tokens: int, words: int):
@@ -107,33 +119,29 @@ def word_share(count, tokens: int, words: int):
     return (count + 0.5) / (tokens + 0.5 * (words + 1))
 
 
-def _counted(length: int, automaton: Callable[[], Automaton | None]):
-    """Counts of n-grams whose shorter parts are in the automaton."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held = automaton(), np.zeros((0, 4), np.uint64)
-        fresh: list[np.ndarray] = []
-
-        def summed(parts: list[np.ndarray]) -> np.ndarray:
-            rows = np.concatenate(parts)
-            grams, first, which = np.unique(rows[:, 0], return_index=True, return_inverse=True)
-            total = np.bincount(which, rows[:, 3], len(grams)).astype(np.uint64)
-            return np.column_stack([grams, rows[first, 1:3], total])
+def _counted(length: int):
+    """Counts of all n-grams of one length, added up within a task as far as they fit."""
+    def summed(parts: list[np.ndarray]) -> np.ndarray:
+        rows = np.concatenate(parts)
+        grams, first, which = np.unique(rows[:, 0], return_index=True, return_inverse=True)
+        total = np.bincount(which, rows[:, 3], len(grams)).astype(np.uint64)
+        return np.column_stack([grams, rows[first, 1:3], total])
 
-        def batch_of(rows: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in rows.T],
-                                              ["gram", "context", "shorter", "n"])
+    def batch_of(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in rows.T],
+                                          ["gram", "context", "shorter", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, 4), np.uint64)
+        fresh: list[np.ndarray] = []
         for batch in slices(batches):
             tokens = text_tokens(batch.column("text"))
             gram = sequences(tokens, length)
-            use = tokens.place >= length - 1
             context = shorter = np.zeros_like(gram)
             if length > 1:
                 shorter = sequences(tokens, length - 1)
                 context = np.append(np.uint64(0), shorter[:-1])
-                inside = _places(known.levels[length - 2].grams, shorter) >= 0
-                use &= inside & np.append(False, inside[:-1])
-            rows = np.column_stack([gram, context, shorter, np.ones_like(gram)])[use]
+            rows = np.column_stack([gram, context, shorter, np.ones_like(gram)])[tokens.place >= length - 1]
             fresh.append(summed([rows]))
             if sum(map(len, fresh)) > HELD_COUNTS:
                 held = summed([held, *fresh])
@@ -149,40 +157,42 @@ def _counted(length: int, automaton: Callable[[], Automaton | None]):
 COUNTS = "gram long, context long, shorter long, n long"
 
 
-def _level(rows: pa.Table, below: Level | None, tokens: int, words: int) -> Level:
-    grams, context, shorter, n = [rows.column(c).to_numpy().view(np.uint64) for c in COUNTS.replace(" long", "").split(", ")]
-    order = np.argsort(grams)
-    grams, context, shorter, n = grams[order], context[order], shorter[order], n[order].astype(float)
-    if below is None:
-        return Level(grams, n, np.log10(word_share(n, tokens, words)), np.zeros(len(grams)))
-    at = _places(below.grams, context)
-    arc = (n - DISCOUNT) / below.count[at]
-    lower = 10 ** below.arc[_places(below.grams, shorter)]
-    left = 1 - np.bincount(at, arc, len(below.grams))
-    free = 1 - np.bincount(at, lower, len(below.grams))
-    below.failure[:] = np.log10(np.maximum(left, 1e-12) / np.maximum(free, 1e-12))
-    return Level(grams, n, np.log10(arc), np.zeros(len(grams)))
-
-
-def fit_automaton(texts: DataFrame, order: int = ORDER, states: int = STATES) -> tuple[Automaton, DataFrame]:
-    """The automaton of the column ``text``, and the exact counts ``gram, n`` of all its words."""
-    context = texts.sparkSession.sparkContext
-    counts = stored(texts.select("text").mapInArrow(_counted(1, lambda: None), COUNTS)
+def fit_automaton(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, int, int]:
+    """Every n-gram of the column ``text``, and how many tokens and different words there are.
+
+    The table has ``gram, n, arc, failure``: hash, count, and the two weights of ``Arcs``.
+    """
+    counts = stored(texts.select("text").mapInArrow(_counted(1), COUNTS)
                     .groupBy("gram").agg(F.sum("n").alias("n")), "word-counts")
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    nothing = F.lit(0).cast("long")
-    level_rows = counts.select("gram", nothing.alias("context"), nothing.alias("shorter"), "n")
-    automaton = Automaton(tokens, words, [])
-    for length in range(1, order + 1):
-        if length > 1:
-            shared = context.broadcast(automaton)
-            level_rows = (
-                texts.select("text").mapInArrow(_counted(length, lambda known=shared: known.value), COUNTS)
-                .groupBy("gram").agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"),
-                                     F.sum("n").alias("n")))
-        frequent = level_rows.where(F.col("n") * F.lit(states) >= tokens).toArrow()
-        automaton.levels.append(_level(frequent, automaton.levels[-1] if automaton.levels else None, tokens, words))
-    return automaton, counts
+    arcs = counts.withColumn("arc", F.log10(word_share(F.col("n"), tokens, words)))
+    levels = []
+    for length in range(2, order + 1):
+        grams = stored(
+            texts.select("text").mapInArrow(_counted(length), COUNTS)
+            .groupBy("gram").agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"),
+                                 F.sum("n").alias("n")), "gram-counts")
+        # Each text has an end token, so what follows a state adds up to the state's own count.
+        lower = arcs.select(F.col("gram").alias("shorter"), F.pow(F.lit(10.0), "arc").alias("lower"))
+        states = stored(
+            grams.join(lower, "shorter").groupBy("context")
+            .agg(F.sum("n").alias("total"), F.count("*").alias("followers"), F.sum("lower").alias("lower")), "states")
+        left, free = [F.greatest(x, F.lit(1e-12)) for x in (DISCOUNT * F.col("followers") / F.col("total"),
+                                                            1 - F.col("lower"))]
+        failing = states.select(F.col("context").alias("gram"), F.log10(left / free).alias("failure"))
+        levels.append(arcs.join(failing, "gram", "left"))
+        arcs = stored(grams.join(states.select("context", "total"), "context")
+                      .select("gram", "n", F.log10((F.col("n") - DISCOUNT) / F.col("total")).alias("arc")), "arcs")
+    automaton = arcs.withColumn("failure", F.lit(0.0))
+    for level in levels:
+        automaton = automaton.unionByName(level.withColumn("failure", F.coalesce("failure", F.lit(0.0))))
+    return stored(automaton, "automaton"), tokens, words
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gives each piece of the texts, which one task can hold with its n-grams, a number."""
+    for number, batch in enumerate(slices(batches), TaskContext.get().partitionId() << 32):
+        yield batch.append_column("piece", pa.array(np.full(batch.num_rows, number)))
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = ORDER, states: int = STATES) -> DataFrame:
@@ -191,45 +201,50 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, states: i
     Returns a row per row: ``doc_id, training, n_tokens, n_known`` (tokens seen in training),
     ``train_tokens, base_score`` (log10 probability under the plain word distribution) and
     ``score`` (under the automaton). A NULL or empty text is its end token alone; a row for
-    which ``training`` is NULL is not learnt from; repeated rows count each.
+    which ``training`` is NULL is not learnt from; repeated rows count each. ``states`` says
+    which n-grams go to every task and has no influence on the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                         F.coalesce(training, F.lit(False)).alias("training"))
-    automaton, counts = fit_automaton(texts.where("training"), order, states)
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+    automaton, n_tokens, n_words = fit_automaton(texts.where("training"), order)
+    frequent = automaton.where(F.col("n") * F.lit(states) >= n_tokens).select("gram", "arc", "failure")
+    shared = docs.sparkSession.sparkContext.broadcast(Arcs.of_table(frequent.toArrow()))
+    unseen = float(np.log10(word_share(0, n_tokens, n_words)))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The other n-grams of each piece. A text learnt from has its longest ones in the
+        automaton, so of the shorter ones it needs words only."""
         for batch in slices(batches):
+            tokens = text_tokens(batch.column("text"))
+            piece = batch.column("piece").to_numpy()[tokens.row]
+            learnt = batch.column("training").to_numpy(zero_copy_only=False)[tokens.row]
+            for length in range(1, order + 1):
+                gram = sequences(tokens, length)
+                use = tokens.place >= length - 1
+                if 1 < length < order:
+                    use &= ~learnt | (tokens.place == length - 1)
+                use[use] = shared.value.places(gram[use]) < 0
+                pieces, grams = distinct_in_rows(piece[use], gram[use])
+                yield pa.RecordBatch.from_arrays([pa.array(pieces), pa.array(grams.view(np.int64))], ["piece", "gram"])
+
+    def score(texts: pa.Table, arcs: pa.Table) -> pa.Table:
+        tables, parts = [shared.value, Arcs.of_table(arcs)], []
+        for batch in slices(texts.combine_chunks().to_batches()):
             n, tokens = batch.num_rows, text_tokens(batch.column("text"))
-            log, unfinished = known.of_tokens(tokens)
-            place = _places(known.levels[0].grams, tokens.hash)
-            plain = np.where(place >= 0, known.levels[0].arc[place] if len(known.levels[0].arc) else 0.0, 0.0)
-            rare = place < 0
-            bounds = np.searchsorted(tokens.row[rare], np.arange(n + 1))
-            words = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens.hash[rare].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
+            log, plain, known = walk(tokens, tables, order, unseen)
+            parts.append(pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("training"), pa.array(np.bincount(tokens.row, minlength=n)),
-                 pa.array(np.bincount(tokens.row, ~rare, n).astype(np.int64)),
-                 pa.array(np.bincount(tokens.row, plain, n)), pa.array(np.bincount(tokens.row, log, n)), words],
-                ["doc_id", "training", "n_tokens", "common", "plain", "log", "rare"])
-
-    walked = stored(
-        texts.mapInArrow(walk, "doc_id long, training boolean, n_tokens long, common long, plain double, "
-                               "log double, rare array<long>")
-        .withColumn("at", F.monotonically_increasing_id()), "scored")
-    share = F.log10(word_share(F.coalesce("n", F.lit(0)), automaton.tokens, automaton.words))
-    # Words outside the automaton are rare by definition, so no word gathers many rows here.
-    rest = (
-        walked.select("at", F.explode("rare").alias("gram")).join(counts, "gram", "left")
-        .groupBy("at").agg(F.sum(share).alias("rest"), F.count("n").alias("seen"))
-    )
-    nothing = F.lit(0.0)
-    return walked.drop("rare").join(rest, "at", "left").select(
-        "doc_id", "training", "n_tokens", (F.col("common") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(automaton.tokens).cast("long").alias("train_tokens"),
-        (F.col("plain") + F.coalesce("rest", nothing)).alias("base_score"),
-        (F.col("log") + F.coalesce("rest", nothing)).alias("score"))
+                 pa.array(np.bincount(tokens.row, known, n).astype(np.int64)), pa.array(np.full(n, n_tokens)),
+                 pa.array(np.bincount(tokens.row, plain, n)), pa.array(np.bincount(tokens.row, log, n))],
+                ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+        return pa.Table.from_batches(parts)
+
+    pieces = stored(texts.mapInArrow(_numbered, "doc_id long, text string, training boolean, piece long"), "pieces")
+    rare = automaton.where(F.col("n") * F.lit(states) < n_tokens).select("gram", "arc", "failure")
+    arcs = pieces.select("text", "training", "piece").mapInArrow(needed, "piece long, gram long").join(rare, "gram")
+    return pieces.groupBy("piece").cogroup(arcs.groupBy("piece")).applyInArrow(
+        score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+               "score double")
 
 
 def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:

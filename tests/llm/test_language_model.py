@@ -15,18 +15,16 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 class Plain:
     """Backoff model of one to three words in dictionaries."""
 
-    def __init__(self, texts, least=1):
+    def __init__(self, texts):
         self.n = Counter()
         for t in texts:
             for k in (1, 2, 3):
                 self.n.update(zip(*[t[i:] for i in range(k)]))
         self.words = {g[0] for g in self.n if len(g) == 1}
         self.total = sum(n for g, n in self.n.items() if len(g) == 1)
-        self.all_counts = dict(self.n)
-        self.n = {g: n for g, n in self.n.items() if n >= least}
 
     def share(self, word):
-        return (self.all_counts.get((word,), 0) + 0.5) / (self.total + 0.5 * (len(self.words) + 1))
+        return (self.n.get((word,), 0) + 0.5) / (self.total + 0.5 * (len(self.words) + 1))
 
     def probability(self, state, word):
         if not state:
@@ -46,6 +44,7 @@ def tokens(text):
 
 @pytest.mark.parametrize("states", [1 << 20, 60])
 def test_equals_plain_walk(spark, states):
+    """All n-grams count, also those that are too rare to go to every task."""
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices("aAbcdefghijkl", weights=range(1, 14), k=rng.randint(0, 12))), i % 4 > 0)
             for i in range(60)]
@@ -53,7 +52,7 @@ def test_equals_plain_walk(spark, states):
     frame = spark.createDataFrame([(*r, 1.0) for r in rows], "doc_id long, text string, learn boolean, rest double")
     learnt = [tokens(t) for _, t, learn in rows if learn]
     total = sum(map(len, learnt))
-    model = Plain(learnt, least=total / states)
+    model = Plain(learnt)
     for state in [(), ("a",), ("b", "c"), ("l", "k")]:
         assert sum(model.probability(state, w) for w in [*model.words, "unknown"]) == pytest.approx(1)
     got = {r.doc_id: r for r in score_texts(frame, frame.learn, states=states).collect()}
