@@ -1,10 +1,10 @@
 """Finding benchmark items that training documents contain, whole or edited.
 
 Word n-grams of the benchmark are looked for in every document. Runs of hits become
-passages; a passage is held against the items with which it shares one of their rarer
-n-grams, rarity being how often the n-gram hits in the corpus. Smith-Waterman alignment of
-the two word sequences then tells a copy with changed, added or missing words from text
-that shares a few phrases.
+passages; a passage is held against every item with which it shares an n-gram, unless too few
+of the item's words are in it. Smith-Waterman alignment of the two word sequences then tells
+a copy with changed, added or missing words from text that shares a few phrases. Passages
+that read the same are aligned once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.llm.storage import stored
@@ -24,8 +24,6 @@ from fairway.operators.joins import join_side_table
 NGRAM = 3
 #: Words between hits of one passage at most, and words taken along on either side.
 MARGIN = 40
-#: An n-gram is rare that hits at most so many times as often as its item's median one.
-RARE = 8
 #: Alignment: points for an equal word; cost of another word, or of one too many or few.
 MATCH, CHANGE = 1.0, 0.5
 #: An item is found when the alignment has this share of its words' points, or so many.
@@ -122,7 +120,11 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         items, passages = [[np.frombuffer(x, np.uint32) for x in batch.column(name).to_pylist()]
                            for name in ("item_words", "passage")]
-        scores, order, at = np.zeros(len(items)), np.argsort([len(p) for p in passages]), 0
+        # No alignment has more points than the item has words that are in the passage.
+        hopeful = np.flatnonzero([MATCH * np.isin(i, p).sum() >= min(SIMILARITY * len(i), LONG_MATCH)
+                                  for i, p in zip(items, passages)])
+        order = hopeful[np.argsort([len(passages[k]) for k in hopeful])]
+        scores, at = np.zeros(len(items)), 0
         while at < len(order):
             to = at + 1
             while to < len(order) and (to + 1 - at) * len(passages[order[to]]) <= CELLS:
@@ -131,9 +133,9 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scores[some] = align([items[i] for i in some], [passages[i] for i in some])
             at = to
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("item_id"),
+            [batch.column("passage"), batch.column("item_id"),
              pa.array([len(i) for i in items], pa.int32()), pa.array(scores)],
-            ["doc_id", "item_id", "item_length", "score"])
+            ["passage", "item_id", "item_length", "score"])
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -168,21 +170,18 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages = stored(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .mapInArrow(search, "place long, doc_id long, passage binary, ngrams array<long>"), "passages")
-    hits = passages.select("place", F.explode("ngrams").alias("ngram"))
-    frequency = hits.groupBy("ngram").count()
-    of_item = Window.partitionBy("item_id")
-    rare = (
-        seeds.join(frequency, "ngram")
-        .withColumn("usual", F.percentile("count", F.lit(0.5)).over(of_item))
-        .where(F.col("count") <= RARE * F.col("usual")).select("ngram", "item_id")
-    )
-    pairs = join_side_table(hits, rare, "ngram", "inner").select("place", "item_id").distinct()
-    sides = join_side_table(pairs.join(passages.drop("ngrams"), "place"),
+    different = stored(passages.drop("doc_id").dropDuplicates(["passage"]), "different-passages")
+    hits = different.select("place", F.explode("ngrams").alias("ngram"))
+    pairs = join_side_table(hits, seeds, "ngram", "inner").select("place", "item_id").distinct()
+    sides = join_side_table(pairs.join(different.drop("ngrams"), "place"),
                             items.drop("ngrams"), "item_id", "inner")
-    return (
-        sides.select("doc_id", "item_id", "item_words", "passage")
-        .mapInArrow(_aligned, "doc_id long, item_id long, item_length int, score double")
+    copies = (
+        sides.select("item_id", "item_words", "passage")
+        .mapInArrow(_aligned, "passage binary, item_id long, item_length int, score double")
         .where((F.col("score") >= SIMILARITY * F.col("item_length")) | (F.col("score") >= LONG_MATCH))
+    )
+    return (
+        join_side_table(passages.select("doc_id", "passage"), copies, "passage", "inner")
         .groupBy("doc_id", "item_id", "item_length").agg(F.max("score").alias("score"))
         .withColumn("similarity", F.col("score") / F.col("item_length"))
     )

@@ -55,6 +55,17 @@ def test_finds_exact_and_edited_copies_only(spark):
     assert sorted(got) == sorted(planted)
 
 
+def test_finds_an_edited_copy_however_often_it_occurs(spark):
+    """Made-up words; one document has the item as it is, twenty have it with every fifth word changed."""
+    item = [f"w{i}" for i in range(40)]
+    edited = ["changed" if i % 5 == 4 else w for i, w in enumerate(item)]
+    rows = [(0, " ".join(item)), *[(d, f"own{d} " * (d % 3) + " ".join(edited)) for d in range(1, 21)]]
+    found = find_benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"),
+                                  spark.createDataFrame([(5, " ".join(item))], "item_id long, text string"))
+    # Of the edited copy, 32 words match and 7 changed ones lie between them.
+    assert sorted((r.doc_id, r.score) for r in found.collect()) == [(0, 40.0), *[(d, 28.5) for d in range(1, 21)]]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
