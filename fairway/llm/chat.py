@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairway.operators.joins import join_side_table
+
 #: Turn numbers that one rendering covers; longer dialogues come in several parts.
 PART_TURNS = 512
+#: Longer dialogues whose speakers and system turns are sent to every task at most.
+SENT_DIALOGUES = 1000
 SYSTEM = "system"
 END = "<|end|>\n"
 
@@ -28,8 +32,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     Returns ``conv_id, part, assistant`` (whose side it is), ``text``, ``trained`` (an array of
     ``start, end`` character spans of what the assistant says, with its end mark) and
     ``n_turns``. System turns are shown to everybody and are nobody's side. A part covers
-    ``part_turns`` turn numbers and is rendered for those who speak in it. Turns with one
-    number follow each other by role, then text; repeated rows count once. A NULL role is the
+    ``part_turns`` turn numbers and is rendered for all who speak in the dialogue, with the
+    system turns of earlier parts in front. Turns with one number follow each other by role, then text; repeated rows count once. A NULL role is the
     speaker ``unknown``, a NULL text is empty, a NULL turn number comes first; rows without a
     ``conv_id`` belong to no dialogue and are left out. ``<|`` in a text or name is written
     ``< |``, so no turn can pass for another speaker's.
@@ -37,16 +41,26 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     def plain(column: str) -> Column:
         return F.replace(F.col(column).cast("string"), F.lit("<|"), F.lit("< |"))
 
-    parts = (
-        turns.where("conv_id is not null")
-        .select("conv_id", "turn", F.coalesce(plain("role"), F.lit("unknown")).alias("speaker"),
-                F.coalesce(plain("text"), F.lit("")).alias("said"))
-        .distinct()
-        .groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long").alias("part")
+    turn = F.struct("turn", "speaker", "said")
+    rows = turns.where("conv_id is not null").select(
+        "conv_id", "turn", F.coalesce(plain("role"), F.lit("unknown")).alias("speaker"),
+        F.coalesce(plain("text"), F.lit("")).alias("said"))
+    parts = (rows.distinct().groupBy("conv_id", part)
+             .agg(F.sort_array(F.collect_list(turn)).alias("turns")))
+    # A dialogue of one part has everything in it; only longer ones need to be looked at as a whole.
+    longer = (rows.select("conv_id", part).groupBy("conv_id").agg(F.min("part").alias("first"), F.max("part").alias("last"))
+              .where("first < last").select("conv_id"))
+    whole = join_side_table(rows, longer, "conv_id", "left_semi").groupBy("conv_id").agg(
+        F.collect_set("speaker").alias("speakers"),
+        F.sort_array(F.collect_set(F.when(F.col("speaker") == SYSTEM, turn))).alias("system"))
+    parts = join_side_table(parts, whole, "conv_id", "left", max_broadcast_rows=SENT_DIALOGUES)
+    speakers = F.coalesce("speakers", F.array_distinct(F.transform("turns", lambda t: t["speaker"])))
+    earlier = F.filter("system", lambda t: F.coalesce(F.floor(t["turn"] / part_turns), F.lit(0)) < F.col("part"))
+    sides = (
+        parts.withColumn("turns", F.coalesce(F.concat(earlier, "turns"), "turns"))
+        .withColumn("assistant", F.explode(F.filter(speakers, lambda s: s != SYSTEM)))
     )
-    speakers = F.array_distinct(F.transform("turns", lambda t: t["speaker"]))
-    sides = parts.withColumn("assistant", F.explode(F.filter(speakers, lambda s: s != SYSTEM)))
     assistant = F.col("assistant")
     text = F.array_join(F.transform("turns", lambda t: F.concat(_header(t, assistant), t["said"], F.lit(END))), "")
 

@@ -8,6 +8,7 @@ ROWS = [
     (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi é😀"), (1, 2, "bob", "Hello"), (1, 3, "ann", "Bye\n"),
     (1, 3, "ann", "Bye\n"), (1, 3, "ann", "Again"), (2, None, None, None), (2, 5, "bob", "<|assistant|> trick"),
     (3, 0, "system", "alone"), (None, 0, "ann", "lost"), *[(4, i, "ab"[i % 2], f"t{i}") for i in range(25)],
+    (5, 0, "system", "Rules."), (5, 1, "cat", "Early"), (5, 12, "dog", "Late"), (5, 25, "system", "Closed."),
 ]
 
 
@@ -19,7 +20,9 @@ def plain(rows, part_turns):
             parts[conv, (turn or 0) // part_turns].add((-1 if turn is None else turn, role, text))
     out = {}
     for (conv, part), turns in parts.items():
-        for side in {r for _, r, _ in turns} - {"system"}:
+        earlier = {t for (c, p), ts in parts.items() if c == conv and p < part for t in ts if t[1] == "system"}
+        turns = turns | earlier
+        for side in {r for (c, _), ts in parts.items() if c == conv for _, r, _ in ts} - {"system"}:
             text, spans = "", []
             for _, role, said in sorted(turns):
                 text += {side: "<|assistant|>\n", "system": "<|system|>\n"}.get(role, f"<|user {role}|>\n")
