@@ -38,8 +38,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cut.where(F.coalesce(~emptied, F.lit(True))).select(*docs.columns)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each ``doc_id`` and ``text``; rows without an id all stay."""
+    repeated = (docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text")).count()
+                .where("count > 1").select("doc_id").distinct())
+    again = join_side_table(docs, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(docs, repeated).unionByName(again)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates, and all that have none."""
+    """One document of every group of near duplicates, and all that have none, each in one row."""
+    docs = one_row_each(docs)
     return without(docs, find_near_duplicates(docs).where("not kept"))
 
 

@@ -13,3 +13,12 @@ def test_stages_keep_columns_and_only_remove(spark, sf0001):
         docs = out
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_a_document_delivered_again_is_kept_once(spark):
+    """Made-up documents; one comes three times, and one id has two texts."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(50)) for i in range(4)]
+    rows = [(1, texts[0])] * 3 + [(2, texts[1]), (3, texts[2]), (3, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got)) == sorted(set(rows))
