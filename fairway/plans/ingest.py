@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from fairway.plans.quality import build_cleaning_row_audit
 from fairway.schema import RESULT_KEY, raw_column_names
 from fairway.session import source_dir
 from fairway.sources import results_csv
-from fairway.sources.publish import publish, read_published_csv, working_folder, write_parquet
+from fairway.sources.publish import Published, publish, read_published_csv, working_folder, write_parquet
 from fairway.sources.tables import player_results, result_lines
 
 log = logging.getLogger(__name__)
@@ -92,20 +94,19 @@ def _log_counts(counts: dict) -> None:
              "kept seasons, %(rows_out)d rows out", counts)
 
 
-def publish_summaries(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Clean once, build both summary tables, publish each as Parquet and one CSV file.
+@contextmanager
+def cleaned_once(raw: DataFrame, extra: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """The cleaned rows, with the columns that the summaries read and ``extra`` ones.
 
-    The cleaned rows are written once to a working folder (only the columns the summaries
-    read) and both summaries read that copy: it is computed a single time, and a lost
-    executor costs a re-read, not a re-clean. ``out_dir`` holds the published tables only.
-    The logged cleaning counts come from the repeated-key table that the cleaning uses and
-    from the row counts of the stored tables, so they cost no extra pass over the rows.
-    Returns the manifest: rows of each table in each published format.
+    They are written once to a working folder, which goes when the block ends: every reader
+    shares that copy, and a lost executor costs a re-read, not a re-clean. The logged cleaning
+    counts come from the repeated-key table that the cleaning uses and from the row counts of
+    the stored tables, so they cost no extra pass over the rows.
     """
     spark = raw.sparkSession
     repeated = materialize(repeated_keys(raw, RESULT_KEY))
     with working_folder(spark) as work:
-        write_parquet(clean(raw, repeated=repeated).select(*SUMMARY_INPUT_COLUMNS), work)
+        write_parquet(clean(raw, repeated=repeated).select(*SUMMARY_INPUT_COLUMNS, *extra), work)
         cleaned = spark.read.parquet(work)
         dupes = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("row_count"), F.lit(0))).first()
         rows_in = raw.count()
@@ -113,15 +114,29 @@ def publish_summaries(raw: DataFrame, out_dir: str) -> DataFrame:
         _log_counts({"rows_in": rows_in, "repeated_keys": dupes[0], "repeated_key_rows": dupes[1],
                      "rows_after_dedup": rows_in - dupes[1],
                      "season_dropped": rows_in - dupes[1] - rows_out, "rows_out": rows_out})
-        builds = {"player_season_stats": (build_player_season_stats, ["season", "player_id"]),
-                  "course_difficulty": (build_course_difficulty, ["course"])}
-        manifest = []
-        for name in SUMMARY_TABLES:
-            build, order = builds[name]
-            published = publish(build(cleaned), out_dir, name, csv_order=order)
+        yield cleaned
+
+
+def publish_tables(cleaned: DataFrame, out_dir: str) -> list[Published]:
+    """Build both summary tables from cleaned rows and publish each as Parquet and one CSV file."""
+    builds = {"player_season_stats": (build_player_season_stats, ["season", "player_id"]),
+              "course_difficulty": (build_course_difficulty, ["course"])}
+    return [publish(build(cleaned), out_dir, name, csv_order=order) for name, (build, order) in builds.items()]
+
+
+def publish_summaries(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Clean once, build both summary tables, publish each as Parquet and one CSV file.
+
+    ``out_dir`` holds the published tables only. Returns the manifest: rows of each table in
+    each published format.
+    """
+    spark = raw.sparkSession
+    manifest = []
+    with cleaned_once(raw) as cleaned:
+        for published in publish_tables(cleaned, out_dir):
             n_parquet = spark.read.parquet(published.parquet_path).count()
             n_csv = read_published_csv(spark, published.csv_path, infer=False).count()
-            manifest += [(name, "parquet", n_parquet), (name, "csv", n_csv)]
+            manifest += [(published.name, "parquet", n_parquet), (published.name, "csv", n_csv)]
     return spark.createDataFrame(manifest, "table_name string, format string, row_count bigint")
 
 

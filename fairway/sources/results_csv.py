@@ -52,11 +52,11 @@ def _typed(text: Column, type_name: str) -> Column:
 def content_lines(lines: DataFrame) -> DataFrame:
     """Data lines of delivered files: blank lines and header lines removed.
 
-    A header is any line equal to its file's first line, so headers repeated part-way
-    through concatenated exports go too. The header table has one row per file; it is
+    A header is any line equal to its file's line 1, so headers repeated part-way through
+    concatenated exports go too. The header table has one row per file; it is
     broadcast when its counted size allows.
     """
-    headers = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("line"))
+    headers = lines.where("line_no = 1").select("file_name", "line")
     body = lines.where(~F.col("line").rlike(r"^\s*$"))
     return join_side_table(body, headers, ["file_name", "line"], "left_anti")
 
