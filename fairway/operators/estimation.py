@@ -126,7 +126,7 @@ def two_way_effects(df: DataFrame, row: str, col: str, y: str,
     return index.join(solved.drop("rows"), "idx").select(col, "effect", "rows")
 
 
-def _connected_labels(pairs: DataFrame, row: str, col: str, max_rounds: int = 1000) -> DataFrame:
+def connected_labels(pairs: DataFrame, row: str, col: str, max_rounds: int = 1000) -> DataFrame:
     """Label every column level with the smallest level index of its connected group.
 
     Groups link column levels through shared row groups; labels spread by alternating
@@ -171,7 +171,7 @@ def two_way_effects_iterative(df: DataFrame, row: str, col: str, y: str,
             break
     else:
         raise RuntimeError(f"effects still move by {moved} after {max_rounds} rounds")
-    labels = _connected_labels(cells.select(row, col, "idx"), row, col)
+    labels = connected_labels(cells.select(row, col, "idx"), row, col)
     fitted = effects.join(levels, col).join(labels, col)
     group = Window.partitionBy("label")
     centre = F.sum(F.col("b") * F.col("rows")).over(group) / F.sum("rows").over(group)
