@@ -78,7 +78,7 @@ def _hit_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _passages(words: Words, bits: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """(row, first word, end, n-grams) around every run of two or more different hits."""
+    """(row, first word, end, n-grams) around every run of hits."""
     grams = _ngrams(words)
     bit = grams >> np.uint64(64 - FILTER_BITS)
     hits = np.flatnonzero((grams != 0) & ((bits[bit >> np.uint64(5)] >> (bit % 32).astype(np.uint32)) & 1 > 0))
@@ -88,11 +88,9 @@ def _passages(words: Words, bits: np.ndarray) -> Iterator[tuple[int, int, int, n
     starts = np.append(0, np.flatnonzero(new) + 1)
     first = words.first_of_row()
     for a, b in zip(starts, np.append(starts[1:], len(hits))):
-        found = np.unique(grams[hits[a:b]])
-        if len(found) > 1:
-            row = words.row[hits[a]]
-            yield (int(row), int(max(first[row], hits[a] - MARGIN)),
-                   int(min(first[row + 1], hits[b - 1] + NGRAM + MARGIN)), found)
+        row = words.row[hits[a]]
+        yield (int(row), int(max(first[row], hits[a] - MARGIN)),
+               int(min(first[row + 1], hits[b - 1] + NGRAM + MARGIN)), np.unique(grams[hits[a:b]]))
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -144,7 +142,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; other columns are
     ignored. Returns ``doc_id, item_id, item_length`` (in words), the alignment's ``score``
     and ``similarity`` (score per word of the item), one row a pair. Letter case and ASCII
-    punctuation don't count. Items of fewer than four words have too few n-grams to be found;
+    punctuation don't count. Items of fewer than three words have no n-gram to be found by;
     NULL and empty texts match nothing; repeated rows give one pair; a NULL ``doc_id`` is
     reported as NULL.
     """

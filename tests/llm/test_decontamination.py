@@ -66,6 +66,14 @@ def test_finds_an_edited_copy_however_often_it_occurs(spark):
     assert sorted((r.doc_id, r.score) for r in found.collect()) == [(0, 40.0), *[(d, 28.5) for d in range(1, 21)]]
 
 
+def test_finds_a_short_item_by_its_only_unchanged_run(spark):
+    """Made-up words: of eight, two are changed, and three in a row stand unchanged only once."""
+    found = find_benchmark_copies(
+        spark.createDataFrame([(1, "x a b new d e f other h x"), (2, "x a b new d e x f h")], "doc_id long, text string"),
+        spark.createDataFrame([(5, "a b c d e f g h")], "item_id long, text string"))
+    assert [(r.doc_id, r.score) for r in found.collect()] == [(1, 5.0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
