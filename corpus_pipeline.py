@@ -7,6 +7,7 @@ returns the documents it keeps with all their columns; the last returns packed s
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,41 +21,45 @@ from fairway.llm.toxicity import fit_toxicity, with_toxicity
 from fairway.operators.joins import join_side_table
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is in ``ids``; a NULL id never is."""
-    return join_side_table(docs, ids.select("doc_id").distinct(), "doc_id", "left_anti")
+def as_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``row`` next to ``doc_id`` and ``text``, whatever columns it has."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def without_found(docs: DataFrame, find: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """``docs`` without the rows that ``find`` names.
+
+    It gets each row under a number of its own as ``doc_id``, because rows may share an id or
+    have none, and one of them may have to go while another stays.
+    """
+    rows = stored(as_rows(docs).select(F.monotonically_increasing_id().alias("number"), "row"), name)
+    found = find(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    return join_side_table(rows, found.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents more likely ordinary than toxic, by a model fitted on the labelled ones."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return with_toxicity(as_rows(docs), model).where("toxicity < 0.5").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the later places of repeated passages; those that were nothing else go."""
-    cut = drop_repeated_passages(docs)
+    cut = drop_repeated_passages(as_rows(docs))
     emptied = (F.col("lines_removed") > 0) & (F.trim(F.translate("text", "\n\t\r", "   ")) == "")
-    return cut.where(F.coalesce(~emptied, F.lit(True))).select(*docs.columns)
-
-
-def one_row_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each ``doc_id`` and ``text``; rows without an id all stay."""
-    repeated = (docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text")).count()
-                .where("count > 1").select("doc_id").distinct())
-    again = join_side_table(docs, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return without(docs, repeated).unionByName(again)
+    return cut.where(F.coalesce(~emptied, F.lit(True))).select(
+        *["text" if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates, and all that have none, each in one row."""
-    docs = one_row_each(docs)
-    return without(docs, find_near_duplicates(docs).where("not kept"))
+    """One document of every group of near duplicates, and all that have none."""
+    return without_found(docs, lambda rows: find_near_duplicates(rows).where("not kept"), "near-duplicate-rows")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return without(docs, find_benchmark_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return without_found(docs, lambda rows: find_benchmark_copies(rows, items), "benchmark-rows")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
