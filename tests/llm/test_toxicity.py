@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from fairway.llm.toxicity import (document_toxicity, fit_toxicity, letter_ngrams, with_toxicity)
 from fairway.llm.words import split_words
+from tests.conftest import data_root
 
 
 def test_letter_ngrams_end_at_every_letter():
@@ -47,9 +48,11 @@ def test_without_labels_nothing_is_toxic(spark):
     assert with_toxicity(docs.limit(0), fit_toxicity(docs, labels)).count() == 0
 
 
-def test_held_out_accuracy(spark, sf001):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    scored = document_toxicity(spark, sf001)
-    assert scored.count() == spark.read.parquet(f"{sf001}/documents.parquet").count()
-    rows = scored.where("held_out").join(labels, "doc_id").collect()
-    assert np.mean([r.predicted == r.toxic for r in rows]) >= 0.9
+def test_held_out_documents(spark):
+    """A model that calls nothing toxic would be right on most documents, so both kinds are counted."""
+    root = data_root("sf0.1")
+    scored = document_toxicity(spark, root)
+    assert scored.count() == spark.read.parquet(f"{root}/documents.parquet").count()
+    rows = scored.where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").collect()
+    assert np.mean([r.predicted for r in rows if r.toxic == 1]) >= 0.6
+    assert np.mean([r.predicted for r in rows if r.toxic == 0]) <= 0.02
