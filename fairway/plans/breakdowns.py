@@ -55,19 +55,23 @@ def build_player_course_history(cleaned: DataFrame) -> DataFrame:
 
 
 def build_tournament_field_summary(cleaned: DataFrame) -> DataFrame:
-    """Per tournament: field size, cuts made, winners, scoring against par, coverage."""
-    g = cleaned.where(F.col("tournament_id").isNotNull()).groupBy("tournament_id").agg(
-        F.min("season").alias("season"),
-        F.min("tournament_name").alias("tournament_name"),
-        F.min("course").alias("course"),
-        F.count(F.lit(1)).alias("field_size"),
-        F.count_if(F.col("made_cut") == 1).alias("cuts_made"),
-        F.count_if(F.col("finish_position") == 1).alias("winners"),
-        F.avg(F.col("strokes") - F.col("hole_par")).alias("avg_strokes_vs_par"),
-        F.count_if(_tracked()).alias("_tracked"),
-    )
-    return g.withColumn("tracked_share", try_divide(F.col("_tracked"), F.col("field_size"))).drop(
-        "_tracked")
+    """Per tournament: field size, cuts made, winners, scoring against par, coverage.
+
+    Rows are first added up per spelling of the names: a minimum of texts over all rows would
+    sort them.
+    """
+    over_par = F.col("strokes") - F.col("hole_par")
+    counts = {"field_size": F.count(F.lit(1)), "cuts_made": F.count_if(F.col("made_cut") == 1),
+              "winners": F.count_if(F.col("finish_position") == 1), "tracked": F.count_if(_tracked()),
+              "over_par": F.sum(over_par), "scored": F.count(over_par)}
+    spellings = cleaned.where(F.col("tournament_id").isNotNull()).groupBy("tournament_id", "tournament_name", "course").agg(
+        F.min("season").alias("season"), *[c.alias(name) for name, c in counts.items()])
+    g = spellings.groupBy("tournament_id").agg(
+        *[F.min(c).alias(c) for c in ("season", "tournament_name", "course")], *[F.sum(name).alias(name) for name in counts])
+    return g.select(
+        "tournament_id", "season", "tournament_name", "course", "field_size", "cuts_made", "winners",
+        try_divide(F.col("over_par"), F.col("scored")).alias("avg_strokes_vs_par"),
+        try_divide(F.col("tracked"), F.col("field_size")).alias("tracked_share"))
 
 
 def build_season_overview(cleaned: DataFrame, stats: DataFrame,

@@ -187,11 +187,11 @@ def published_csv_readback(spark: SparkSession, root: str) -> DataFrame:
 def cleaned_results_export(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned results partitioned by season; report rows per season read back.
 
-    Spark sorts each task's rows by season before writing, so a task keeps one file open
-    at a time; readers that filter on season list only that season's folder.
+    Rows are brought together by season first, a large season in several tasks, so that a season
+    has few files; readers that filter on season list only that season's folder.
     """
     path = source_dir(spark, root, "export") + "/cleaned_results.parquet"
-    write_parquet(clean(player_results(spark, root)), path, partition_by=["season"])
+    write_parquet(clean(player_results(spark, root)).hint("rebalance", "season"), path, partition_by=["season"])
     return spark.read.parquet(path).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -7,7 +7,7 @@ values are missing and why, and what the cleaning removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairway.functions import finish_position, is_missing, is_number
@@ -67,13 +67,17 @@ def build_duplicate_key_rows(raw: DataFrame) -> DataFrame:
 def build_duplicate_key_conflict_fields(raw: DataFrame) -> DataFrame:
     """Per repeated key, the columns whose values differ between its rows.
 
-    Values are compared as text (NaN equals NaN), and NULL counts as one more value.
-    Only the rows of repeated keys are unpivoted.
+    Numbers are compared as numbers (NaN equals NaN, 0.0 equals -0.0), and NULL counts as one
+    more value. Only the rows of repeated keys are unpivoted.
     """
+    def text(column: str) -> Column:
+        value = F.col(column)
+        return (value + 0.0 if raw.schema[column].dataType.typeName() == "double" else value).cast("string")
+
     rows = rows_of_repeated_keys(raw)
     others = [c for c in raw.columns if c not in RESULT_KEY]
     long = rows.select(*RESULT_KEY, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        F.struct(F.lit(c).alias("column_name"), text(c).alias("value"))
         for c in others])))
     g = long.groupBy(*RESULT_KEY, "column_name").agg(
         (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int")))
@@ -289,12 +293,14 @@ def build_isolated_player_gaps(cleaned: DataFrame) -> DataFrame:
                .withColumn("_tracked", F.lit(True)))
     rows = join_side_table(cleaned.where(F.col("player_id").isNotNull()), tracked,
                            ["tournament_id"], "left")
-    g = rows.groupBy("season", "player_id").agg(
-        F.min("player").alias("player"),
-        F.count(F.lit(1)).alias("tournaments_played"),
-        F.count_distinct(F.when(F.col("_tracked"), F.col("tournament_id"))).alias(
-            "tracked_tournaments"),
-        F.count_if(F.col("sg_total").isNotNull()).alias("_with_sg"))
+    # By spelling first: a minimum of names over all rows would sort them. A cleaned result is the
+    # only one of its player and tournament, so rows are tournaments.
+    spellings = rows.groupBy("season", "player_id", "player").agg(
+        F.count(F.lit(1)).alias("played"), F.count_if("_tracked").alias("in_tracked"),
+        F.count_if(F.col("sg_total").isNotNull()).alias("with_sg"))
+    g = spellings.groupBy("season", "player_id").agg(
+        F.min("player").alias("player"), F.sum("played").alias("tournaments_played"),
+        F.sum("in_tracked").alias("tracked_tournaments"), F.sum("with_sg").alias("_with_sg"))
     return g.where((F.col("_with_sg") == 0) & (F.col("tracked_tournaments") > 0)).drop("_with_sg")
 
 

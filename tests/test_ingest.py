@@ -160,3 +160,9 @@ def test_published_csv_readback_describes_both_tables(spark, sf0001):
             assert types["avg_sg_total"][0] == "double"
         else:
             assert types["difficulty_rank"][0] in ("int", "bigint")
+
+
+def test_delivered_text_is_never_sorted(spark, sf0001, capsys):
+    ingest.results_csv_ingest(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan
