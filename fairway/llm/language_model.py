@@ -1,11 +1,15 @@
 """Log-probabilities of texts under a weighted backoff automaton of word n-grams.
 
-States are word sequences; a state's arcs give the probability of a next word, discounted by
-a fixed amount, and its failure arc leads to the sequence without its first word, at a
-weight that makes all probabilities add up to one. Every n-gram of the corpus has an arc,
-however rare it is, and below all states lies the plain word distribution. The automaton is
-a stored table. Only its frequent n-grams go to every task; each piece of the texts gets the
-others that it needs through a join, in which no n-gram gathers many rows.
+States are the word sequences that the training texts hold. From a state, an arc for each
+word seen next carries its probability, and a failure arc leads to the sequence without its
+first word, at a fixed weight; below all states lies the plain word distribution. An arc
+counts the failure path as well, so all probabilities add up to one and follow from counts
+alone. Every n-gram has its arc, however rare it is.
+
+No table of the automaton is built. Texts lie in pieces that one task can hold. Each piece
+sends its distinct n-grams, once each, to the tasks that add up their counts, and gets the
+totals back in the order in which it sent them. A word that every text has is thus one row
+a piece.
 """
 
 from __future__ import annotations
@@ -15,22 +19,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.llm.storage import stored
-from fairway.llm.words import distinct_in_rows, mix, slices, split_words
+from fairway.llm.words import mix, slices, split_words
 
 ORDER = 3
-#: An n-gram goes to every task if it makes up at least one in so many tokens.
-STATES = 1 << 20
-DISCOUNT = 0.5
+#: Weight of a failure arc.
+FAILURE = 0.6
+#: Bytes of text in a piece, or one longer text.
+PIECE_BYTES = 1 << 22
 #: The token that ends every text.
 END = np.uint64(0x2545F4914F6CDD1D)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
-#: Distinct n-grams that a task adds up before it passes their counts on.
-HELD_COUNTS = 1 << 20
 
 
 class Tokens(NamedTuple):
@@ -61,57 +65,11 @@ def sequences(tokens: Tokens, length: int) -> np.ndarray:
     return joined
 
 
-class Arcs(NamedTuple):
-    """Hashes of n-grams in order, log10 probability of the last word after the others, and
-    log10 weight of the failure arc taken from the whole n-gram."""
-
-    gram: np.ndarray
-    arc: np.ndarray
-    failure: np.ndarray
-
-    @classmethod
-    def of_table(cls, table: pa.Table) -> Arcs:
-        gram = table.column("gram").to_numpy().view(np.uint64)
-        order = np.argsort(gram)
-        return cls(gram[order], *[table.column(c).to_numpy()[order] for c in ("arc", "failure")])
-
-    def places(self, wanted: np.ndarray) -> np.ndarray:
-        """Index of each wanted n-gram, or -1."""
-        if not len(self.gram):
-            return np.full(len(wanted), -1)
-        slot = np.minimum(np.searchsorted(self.gram, wanted), len(self.gram) - 1)
-        return np.where(self.gram[slot] == wanted, slot, -1)
-
-
-def _looked_up(tables: list[Arcs], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each n-gram is known, its arc and its failure arc; zeros where it is not."""
-    known, arc, failure = np.zeros(len(wanted), bool), np.zeros(len(wanted)), np.zeros(len(wanted))
-    for table in tables:
-        at = table.places(wanted)
-        hit = at >= 0
-        known |= hit
-        arc[hit], failure[hit] = table.arc[at[hit]], table.failure[at[hit]]
-    return known, arc, failure
-
-
-def walk(tokens: Tokens, tables: list[Arcs], order: int, unseen: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-probability of each token, the same under the plain distribution, and if it is known.
-
-    A state is the longest known sequence that ends at a token, so the states along a text,
-    and the arcs and failure arcs taken between them, follow for all tokens at once.
-    ``unseen`` is the log-probability of an unknown word.
-    """
-    found = [_looked_up(tables, sequences(tokens, k)) for k in range(1, order + 1)]
-    total, open_ = np.zeros(len(tokens.hash)), np.ones(len(tokens.hash), dtype=bool)
-    for length in range(order, 0, -1):
-        known, arc, _ = found[length - 1]
-        total += np.where(open_ & known, arc, 0)
-        open_ &= ~known
-        if length > 1:
-            before = np.append(0.0, found[length - 2][2])[:-1]
-            total += np.where(open_ & (tokens.place >= length - 1), before, 0)
-    known, arc, _ = found[0]
-    return total + np.where(open_, unseen, 0), np.where(known, arc, unseen), known
+def distinct_sequences(tokens: Tokens, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different sequences in order of their hashes, which of the tokens end one, and which one."""
+    ends = np.flatnonzero(tokens.place >= length - 1)
+    grams, which = np.unique(sequences(tokens, length)[ends], return_inverse=True)
+    return grams, ends, which
 
 
 def word_share(count, tokens: int, words: int):
@@ -119,132 +77,134 @@ def word_share(count, tokens: int, words: int):
     return (count + 0.5) / (tokens + 0.5 * (words + 1))
 
 
-def _counted(length: int):
-    """Counts of all n-grams of one length, added up within a task as far as they fit."""
-    def summed(parts: list[np.ndarray]) -> np.ndarray:
-        rows = np.concatenate(parts)
-        grams, first, which = np.unique(rows[:, 0], return_index=True, return_inverse=True)
-        total = np.bincount(which, rows[:, 3], len(grams)).astype(np.uint64)
-        return np.column_stack([grams, rows[first, 1:3], total])
-
-    def batch_of(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in rows.T],
-                                          ["gram", "context", "shorter", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((0, 4), np.uint64)
-        fresh: list[np.ndarray] = []
-        for batch in slices(batches):
-            tokens = text_tokens(batch.column("text"))
-            gram = sequences(tokens, length)
-            context = shorter = np.zeros_like(gram)
-            if length > 1:
-                shorter = sequences(tokens, length - 1)
-                context = np.append(np.uint64(0), shorter[:-1])
-            rows = np.column_stack([gram, context, shorter, np.ones_like(gram)])[tokens.place >= length - 1]
-            fresh.append(summed([rows]))
-            if sum(map(len, fresh)) > HELD_COUNTS:
-                held = summed([held, *fresh])
-                fresh = []
-                if len(held) > HELD_COUNTS:
-                    yield batch_of(held)
-                    held = held[:0]
-        yield batch_of(summed([held, *fresh]))
-
-    return count
-
-
-COUNTS = "gram long, context long, shorter long, n long"
-
-
-def fit_automaton(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, int, int]:
-    """Every n-gram of the column ``text``, and how many tokens and different words there are.
-
-    The table has ``gram, n, arc, failure``: hash, count, and the two weights of ``Arcs``.
+def walk(place: np.ndarray, counts: list[np.ndarray], share: np.ndarray, failure: float = FAILURE) -> np.ndarray:
+    """Probability of each token after the state that the tokens before it lead to.
+
+    ``counts[k]`` says how often the ``k + 1`` tokens that end at each one occur in training,
+    and ``share`` is the plain distribution. The state before a token is the longest known
+    sequence there, so the steps of all tokens are taken at once, from short states to long.
     """
-    counts = stored(texts.select("text").mapInArrow(_counted(1), COUNTS)
-                    .groupBy("gram").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    arcs = counts.withColumn("arc", F.log10(word_share(F.col("n"), tokens, words)))
-    levels = []
-    for length in range(2, order + 1):
-        grams = stored(
-            texts.select("text").mapInArrow(_counted(length), COUNTS)
-            .groupBy("gram").agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"),
-                                 F.sum("n").alias("n")), "gram-counts")
+    chance = share
+    for length in range(1, len(counts)):
         # Each text has an end token, so what follows a state adds up to the state's own count.
-        lower = arcs.select(F.col("gram").alias("shorter"), F.pow(F.lit(10.0), "arc").alias("lower"))
-        states = stored(
-            grams.join(lower, "shorter").groupBy("context")
-            .agg(F.sum("n").alias("total"), F.count("*").alias("followers"), F.sum("lower").alias("lower")), "states")
-        left, free = [F.greatest(x, F.lit(1e-12)) for x in (DISCOUNT * F.col("followers") / F.col("total"),
-                                                            1 - F.col("lower"))]
-        failing = states.select(F.col("context").alias("gram"), F.log10(left / free).alias("failure"))
-        levels.append(arcs.join(failing, "gram", "left"))
-        arcs = stored(grams.join(states.select("context", "total"), "context")
-                      .select("gram", "n", F.log10((F.col("n") - DISCOUNT) / F.col("total")).alias("arc")), "arcs")
-    automaton = arcs.withColumn("failure", F.lit(0.0))
-    for level in levels:
-        automaton = automaton.unionByName(level.withColumn("failure", F.coalesce("failure", F.lit(0.0))))
-    return stored(automaton, "automaton"), tokens, words
-
-
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gives each piece of the texts, which one task can hold with its n-grams, a number."""
-    for number, batch in enumerate(slices(batches), TaskContext.get().partitionId() << 32):
-        yield batch.append_column("piece", pa.array(np.full(batch.num_rows, number)))
-
-
-def score_texts(docs: DataFrame, training: Column, order: int = ORDER, states: int = STATES) -> DataFrame:
+        state = np.append(0, counts[length - 1][:-1])
+        known = (place >= length) & (state > 0)
+        arc = (1 - failure) * counts[length] / np.maximum(state, 1) + failure * chance
+        chance = np.where(known, arc, chance)
+    return chance
+
+
+def _packed(piece_bytes: int):
+    """Each piece of the texts as one numbered, compressed row, so that it stays together."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(slices(batches, limit=piece_bytes), TaskContext.get().partitionId() << 32):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])],
+                                             ["piece", "texts"])
+
+    return pack
+
+
+def _unpacked(texts: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
+
+
+def _asked(order: int, shards: int):
+    """The n-grams of each piece and their counts in its training texts, dealt out by hash."""
+    bounds = np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, texts in zip(batch.column("piece").to_pylist(), batch.column("texts")):
+                rows = _unpacked(texts)
+                tokens = text_tokens(rows.column("text"))
+                learnt = rows.column("training").to_numpy(zero_copy_only=False)[tokens.row]
+                for length in range(1, order + 1):
+                    grams, ends, which = distinct_sequences(tokens, length)
+                    n = np.bincount(which, learnt[ends], len(grams)).astype(np.int32)
+                    offsets = np.concatenate([[0], np.searchsorted(grams, bounds), [len(grams)]]).astype(np.int32)
+                    shard = np.flatnonzero(np.diff(offsets)).astype(np.int32)
+                    offsets = pa.array(np.append(offsets[shard], np.int32(len(grams))))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(shard), pa.array(np.full(len(shard), length, np.int32)),
+                         pa.array(np.full(len(shard), piece)),
+                         pa.ListArray.from_arrays(offsets, pa.array(grams.view(np.int64))),
+                         pa.ListArray.from_arrays(offsets, pa.array(n))],
+                        ["shard", "length", "piece", "grams", "n"])
+
+    return ask
+
+
+def _totals(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
+    """Counts over all pieces for each list of n-grams, and one row with sums over all n-grams."""
+    asked = asked.combine_chunks()
+    grams = asked.column("grams").combine_chunks()
+    sizes = np.append(0, np.cumsum(grams.value_lengths().to_numpy())).astype(np.int32)
+    different, which = np.unique(grams.flatten().to_numpy(), return_inverse=True)
+    n = np.bincount(which, asked.column("n").combine_chunks().flatten().to_numpy(), len(different)).astype(np.int64)
+    shard, length = [k.as_py() for k in key]
+    rows = asked.num_rows
+    lists = pa.ListArray.from_arrays(pa.array(np.append(sizes, sizes[-1])), pa.array(n[which]))
+    return pa.table({
+        "piece": pa.concat_arrays([asked.column("piece").combine_chunks(), pa.nulls(1, pa.int64())]),
+        "length": pa.array(np.full(rows + 1, length, np.int32)), "shard": pa.array(np.full(rows + 1, shard, np.int32)),
+        "totals": lists,
+        "tokens": pa.array([None] * rows + [int(n.sum())], pa.int64()),
+        "different": pa.array([None] * rows + [int((n > 0).sum())], pa.int64())})
+
+
+def score_texts(docs: DataFrame, training: Column, order: int = ORDER, failure: float = FAILURE,
+                piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Score every whole text of ``doc_id, text``, learning from the rows where ``training`` holds.
 
     Returns a row per row: ``doc_id, training, n_tokens, n_known`` (tokens seen in training),
     ``train_tokens, base_score`` (log10 probability under the plain word distribution) and
     ``score`` (under the automaton). A NULL or empty text is its end token alone; a row for
-    which ``training`` is NULL is not learnt from; repeated rows count each. ``states`` says
-    which n-grams go to every task and has no influence on the result.
+    which ``training`` is NULL is not learnt from; repeated rows count each. An empty table
+    gives no rows, and without training texts all words are unknown. ``piece_bytes`` has no
+    influence on the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                         F.coalesce(training, F.lit(False)).alias("training"))
-    automaton, n_tokens, n_words = fit_automaton(texts.where("training"), order)
-    frequent = automaton.where(F.col("n") * F.lit(states) >= n_tokens).select("gram", "arc", "failure")
-    shared = docs.sparkSession.sparkContext.broadcast(Arcs.of_table(frequent.toArrow()))
-    unseen = float(np.log10(word_share(0, n_tokens, n_words)))
-
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The other n-grams of each piece. A text learnt from has its longest ones in the
-        automaton, so of the shorter ones it needs words only."""
-        for batch in slices(batches):
-            tokens = text_tokens(batch.column("text"))
-            piece = batch.column("piece").to_numpy()[tokens.row]
-            learnt = batch.column("training").to_numpy(zero_copy_only=False)[tokens.row]
-            for length in range(1, order + 1):
-                gram = sequences(tokens, length)
-                use = tokens.place >= length - 1
-                if 1 < length < order:
-                    use &= ~learnt | (tokens.place == length - 1)
-                use[use] = shared.value.places(gram[use]) < 0
-                pieces, grams = distinct_in_rows(piece[use], gram[use])
-                yield pa.RecordBatch.from_arrays([pa.array(pieces), pa.array(grams.view(np.int64))], ["piece", "gram"])
-
-    def score(texts: pa.Table, arcs: pa.Table) -> pa.Table:
-        tables, parts = [shared.value, Arcs.of_table(arcs)], []
-        for batch in slices(texts.combine_chunks().to_batches()):
-            n, tokens = batch.num_rows, text_tokens(batch.column("text"))
-            log, plain, known = walk(tokens, tables, order, unseen)
-            parts.append(pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("training"), pa.array(np.bincount(tokens.row, minlength=n)),
-                 pa.array(np.bincount(tokens.row, known, n).astype(np.int64)), pa.array(np.full(n, n_tokens)),
-                 pa.array(np.bincount(tokens.row, plain, n)), pa.array(np.bincount(tokens.row, log, n))],
-                ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
-        return pa.Table.from_batches(parts)
-
-    pieces = stored(texts.mapInArrow(_numbered, "doc_id long, text string, training boolean, piece long"), "pieces")
-    rare = automaton.where(F.col("n") * F.lit(states) < n_tokens).select("gram", "arc", "failure")
-    arcs = pieces.select("text", "training", "piece").mapInArrow(needed, "piece long, gram long").join(rare, "gram")
-    return pieces.groupBy("piece").cogroup(arcs.groupBy("piece")).applyInArrow(
-        score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-               "score double")
+    pieces = stored(texts.mapInArrow(_packed(piece_bytes), "piece long, texts binary"), "pieces")
+    # As many shards as pieces: a shard has about as many n-grams to add up as a piece holds.
+    totals = stored(
+        pieces.mapInArrow(_asked(order, max(pieces.count(), 1)),
+                          "shard int, length int, piece long, grams array<long>, n array<int>")
+        .groupBy("shard", "length")
+        .applyInArrow(_totals, "piece long, length int, shard int, totals array<long>, tokens long, different long"),
+        "totals")
+    n_tokens, n_words = totals.where("piece is null and length = 1").agg(
+        F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+
+    def score(piece: pa.Table, totals: pa.Table) -> pa.Table:
+        rows = _unpacked(piece.column("texts")[0])
+        totals = totals.sort_by([("length", "ascending"), ("shard", "ascending")])
+        tokens, counts = text_tokens(rows.column("text")), []
+        for length in range(1, order + 1):
+            _, ends, which = distinct_sequences(tokens, length)
+            own = totals.filter(pc.equal(totals.column("length"), length)).column("totals")
+            count = np.zeros(len(tokens.hash), np.int64)
+            count[ends] = own.combine_chunks().flatten().to_numpy()[which] if len(ends) else 0
+            counts.append(count)
+        share = word_share(counts[0], n_tokens, n_words)
+
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(tokens.row, values, rows.num_rows)
+
+        return pa.table({
+            "doc_id": rows.column("doc_id"), "training": rows.column("training"),
+            "n_tokens": summed(np.ones(len(share))).astype(np.int64),
+            "n_known": summed(counts[0] > 0).astype(np.int64),
+            "train_tokens": np.full(rows.num_rows, n_tokens), "base_score": summed(np.log10(share)),
+            "score": summed(np.log10(walk(tokens.place, counts, share, failure)))})
+
+    return pieces.groupBy("piece").cogroup(
+        totals.where("piece is not null").select("piece", "length", "shard", "totals").groupBy("piece")
+    ).applyInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
+                          "base_score double, score double")
 
 
 def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:

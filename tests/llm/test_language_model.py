@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from fairway.llm.language_model import DISCOUNT, document_log_probabilities, score_texts
+from fairway.llm.language_model import FAILURE, document_log_probabilities, score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -31,20 +31,17 @@ class Plain:
             return self.share(word)
         if state not in self.n:
             return self.probability(state[1:], word)
-        if (*state, word) in self.n:
-            return (self.n[(*state, word)] - DISCOUNT) / self.n[state]
-        after = [g[-1] for g in self.n if len(g) == len(state) + 1 and g[:-1] == state]
-        left = 1 - sum((self.n[(*state, w)] - DISCOUNT) / self.n[state] for w in after)
-        return left / (1 - sum(self.probability(state[1:], w) for w in after)) * self.probability(state[1:], word)
+        seen = self.n[(*state, word)] / self.n[state]
+        return (1 - FAILURE) * seen + FAILURE * self.probability(state[1:], word)
 
 
 def tokens(text):
     return [w.lower() for w in WORD.findall(text or "")] + [None]
 
 
-@pytest.mark.parametrize("states", [1 << 20, 60])
-def test_equals_plain_walk(spark, states):
-    """All n-grams count, also those that are too rare to go to every task."""
+@pytest.mark.parametrize("piece_bytes", [1 << 22, 60])
+def test_equals_plain_walk(spark, piece_bytes):
+    """All n-grams count, in one piece of the texts or in many."""
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices("aAbcdefghijkl", weights=range(1, 14), k=rng.randint(0, 12))), i % 4 > 0)
             for i in range(60)]
@@ -55,7 +52,7 @@ def test_equals_plain_walk(spark, states):
     model = Plain(learnt)
     for state in [(), ("a",), ("b", "c"), ("l", "k")]:
         assert sum(model.probability(state, w) for w in [*model.words, "unknown"]) == pytest.approx(1)
-    got = {r.doc_id: r for r in score_texts(frame, frame.learn, states=states).collect()}
+    got = {r.doc_id: r for r in score_texts(frame, frame.learn, piece_bytes=piece_bytes).collect()}
     assert len(got) == len(rows)
     for doc, text, _ in rows:
         own, r = tokens(text), got[doc]
