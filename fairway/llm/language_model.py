@@ -30,8 +30,10 @@ from fairway.llm.words import mix, slices, split_words
 ORDER = 3
 #: Weight of a failure arc.
 FAILURE = 0.6
-#: Bytes of text in a piece, or one longer text.
+#: Bytes of text in a piece, or one longer text. Larger pieces send a common n-gram less often.
 PIECE_BYTES = 1 << 22
+#: Bytes of a piece that are split into words at once.
+SPLIT_BYTES = 1 << 20
 #: The token that ends every text.
 END = np.uint64(0x2545F4914F6CDD1D)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -54,6 +56,16 @@ def text_tokens(column: pa.Array) -> Tokens:
     return Tokens(row, hashes, np.arange(len(row)) - np.searchsorted(row, row))
 
 
+def piece_tokens(rows: pa.RecordBatch) -> Tokens:
+    """The tokens of a whole piece, split a part at a time to save memory."""
+    parts, first = [Tokens(*[np.zeros(0, t) for t in (np.int64, np.uint64, np.int64)])], 0
+    for part in slices([rows], limit=SPLIT_BYTES):
+        row, hashes, place = text_tokens(part.column("text"))
+        parts.append(Tokens(row + first, hashes, place))
+        first += part.num_rows
+    return Tokens(*map(np.concatenate, zip(*parts)))
+
+
 def sequences(tokens: Tokens, length: int) -> np.ndarray:
     """Hash of the ``length`` tokens that end at each one; zero where the text is too young."""
     joined = tokens.hash.copy()
@@ -111,6 +123,42 @@ def _unpacked(texts: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
 
 
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    """All values of a column of lists."""
+    return table.column(column).combine_chunks().flatten().to_numpy()
+
+
+def _split(values: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts as a byte and what is above it, nearly always zero, so that they compress well."""
+    return {"few": (values & 0xFF).astype(np.uint8).view(np.int8), "more": values >> 8}
+
+
+def _joined(table: pa.Table) -> np.ndarray:
+    return (_flat(table, "more") << 8) + _flat(table, "few").view(np.uint8)
+
+
+def _steps(grams: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Ordered hashes as distances from one to the next, whose upper bits are zero mostly."""
+    step = np.diff(grams, prepend=np.uint64(0))
+    step[starts] = grams[starts]
+    return {"low": step.view(np.int32)[::2], "middle": step.view(np.int16)[2::4], "high": step.view(np.int16)[3::4]}
+
+
+def _from_steps(table: pa.Table) -> np.ndarray:
+    low = _flat(table, "low")
+    step = np.empty(len(low), np.uint64)
+    step.view(np.int32)[::2] = low
+    step.view(np.int16)[2::4], step.view(np.int16)[3::4] = _flat(table, "middle"), _flat(table, "high")
+    sizes = table.column("low").combine_chunks().value_lengths().to_numpy()
+    sums = np.append(np.uint64(0), np.cumsum(step, dtype=np.uint64))
+    return sums[1:] - np.repeat(sums[np.cumsum(sizes) - sizes], sizes)
+
+
+ASKED = ("shard int, length int, piece long, low array<int>, middle array<short>, high array<short>, "
+         "few array<tinyint>, more array<long>")
+TOTALS = "piece long, length int, shard int, few array<tinyint>, more array<long>, tokens long, different long"
+
+
 def _asked(order: int, shards: int):
     """The n-grams of each piece and their counts in its training texts, dealt out by hash."""
     bounds = np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64)
@@ -119,38 +167,36 @@ def _asked(order: int, shards: int):
         for batch in batches:
             for piece, texts in zip(batch.column("piece").to_pylist(), batch.column("texts")):
                 rows = _unpacked(texts)
-                tokens = text_tokens(rows.column("text"))
+                tokens = piece_tokens(rows)
                 learnt = rows.column("training").to_numpy(zero_copy_only=False)[tokens.row]
                 for length in range(1, order + 1):
                     grams, ends, which = distinct_sequences(tokens, length)
-                    n = np.bincount(which, learnt[ends], len(grams)).astype(np.int32)
+                    n = np.bincount(which, learnt[ends], len(grams)).astype(np.int64)
                     offsets = np.concatenate([[0], np.searchsorted(grams, bounds), [len(grams)]]).astype(np.int32)
                     shard = np.flatnonzero(np.diff(offsets)).astype(np.int32)
-                    offsets = pa.array(np.append(offsets[shard], np.int32(len(grams))))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(shard), pa.array(np.full(len(shard), length, np.int32)),
-                         pa.array(np.full(len(shard), piece)),
-                         pa.ListArray.from_arrays(offsets, pa.array(grams.view(np.int64))),
-                         pa.ListArray.from_arrays(offsets, pa.array(n))],
-                        ["shard", "length", "piece", "grams", "n"])
+                    starts = offsets[shard]
+                    ends_at = pa.array(np.append(starts, np.int32(len(grams))))
+                    lists = {name: pa.ListArray.from_arrays(ends_at, pa.array(np.ascontiguousarray(values)))
+                             for name, values in (_steps(grams, starts) | _split(n)).items()}
+                    yield pa.RecordBatch.from_pydict(
+                        {"shard": shard, "length": np.full(len(shard), length, np.int32),
+                         "piece": np.full(len(shard), piece), **lists})
 
     return ask
 
 
 def _totals(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
     """Counts over all pieces for each list of n-grams, and one row with sums over all n-grams."""
-    asked = asked.combine_chunks()
-    grams = asked.column("grams").combine_chunks()
-    sizes = np.append(0, np.cumsum(grams.value_lengths().to_numpy())).astype(np.int32)
-    different, which = np.unique(grams.flatten().to_numpy(), return_inverse=True)
-    n = np.bincount(which, asked.column("n").combine_chunks().flatten().to_numpy(), len(different)).astype(np.int64)
     shard, length = [k.as_py() for k in key]
+    different, which = np.unique(_from_steps(asked), return_inverse=True)
+    n = np.bincount(which, _joined(asked), len(different)).astype(np.int64)
+    sizes = asked.column("low").combine_chunks().value_lengths().to_numpy()
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes), [len(which)]]).astype(np.int32))
     rows = asked.num_rows
-    lists = pa.ListArray.from_arrays(pa.array(np.append(sizes, sizes[-1])), pa.array(n[which]))
     return pa.table({
-        "piece": pa.concat_arrays([asked.column("piece").combine_chunks(), pa.nulls(1, pa.int64())]),
-        "length": pa.array(np.full(rows + 1, length, np.int32)), "shard": pa.array(np.full(rows + 1, shard, np.int32)),
-        "totals": lists,
+        "piece": pa.array([*asked.column("piece").to_pylist(), None], pa.int64()),
+        "length": np.full(rows + 1, length, np.int32), "shard": np.full(rows + 1, shard, np.int32),
+        **{name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in _split(n[which]).items()},
         "tokens": pa.array([None] * rows + [int(n.sum())], pa.int64()),
         "different": pa.array([None] * rows + [int((n > 0).sum())], pa.int64())})
 
@@ -171,23 +217,20 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, failure:
     pieces = stored(texts.mapInArrow(_packed(piece_bytes), "piece long, texts binary"), "pieces")
     # As many shards as pieces: a shard has about as many n-grams to add up as a piece holds.
     totals = stored(
-        pieces.mapInArrow(_asked(order, max(pieces.count(), 1)),
-                          "shard int, length int, piece long, grams array<long>, n array<int>")
-        .groupBy("shard", "length")
-        .applyInArrow(_totals, "piece long, length int, shard int, totals array<long>, tokens long, different long"),
-        "totals")
+        pieces.mapInArrow(_asked(order, max(pieces.count(), 1)), ASKED)
+        .groupBy("shard", "length").applyInArrow(_totals, TOTALS), "totals")
     n_tokens, n_words = totals.where("piece is null and length = 1").agg(
         F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
 
     def score(piece: pa.Table, totals: pa.Table) -> pa.Table:
         rows = _unpacked(piece.column("texts")[0])
         totals = totals.sort_by([("length", "ascending"), ("shard", "ascending")])
-        tokens, counts = text_tokens(rows.column("text")), []
+        tokens, counts = piece_tokens(rows), []
         for length in range(1, order + 1):
             _, ends, which = distinct_sequences(tokens, length)
-            own = totals.filter(pc.equal(totals.column("length"), length)).column("totals")
+            own = totals.filter(pc.equal(totals.column("length"), length))
             count = np.zeros(len(tokens.hash), np.int64)
-            count[ends] = own.combine_chunks().flatten().to_numpy()[which] if len(ends) else 0
+            count[ends] = _joined(own)[which] if len(ends) else 0
             counts.append(count)
         share = word_share(counts[0], n_tokens, n_words)
 
@@ -202,7 +245,7 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, failure:
             "score": summed(np.log10(walk(tokens.place, counts, share, failure)))})
 
     return pieces.groupBy("piece").cogroup(
-        totals.where("piece is not null").select("piece", "length", "shard", "totals").groupBy("piece")
+        totals.where("piece is not null").drop("tokens", "different").groupBy("piece")
     ).applyInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
                           "base_score double, score double")
 
