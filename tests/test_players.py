@@ -96,6 +96,13 @@ def test_cuts_equal_exhaustive_search():
         assert levels.best_cuts(values, price) == plain_cuts(values, price)
 
 
+def test_many_series_are_cut_together():
+    rng = random.Random(7)
+    series = [np.array([rng.choice([0.0, 1.0, 4.0]) for _ in range(rng.randint(1, 9))]) for _ in range(60)]
+    prices = [rng.choice([0.0, 0.5, 1.0, 3.0]) for _ in series]
+    assert levels.best_cuts_of_all(series, np.array(prices)) == [plain_cuts(v, p) for v, p in zip(series, prices)]
+
+
 def test_long_series():
     values = np.random.default_rng(1).normal(0, 1, 20_000)
     values[7000:] += 1
