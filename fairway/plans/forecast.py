@@ -37,7 +37,8 @@ def with_record(starts: DataFrame, cut_rate: float) -> DataFrame:
     tracked = is_number("sg_total")
     days = starts.groupBy("player_id", "date").agg(
         F.sum(F.when(decided, F.col("made_cut"))).alias("cuts"), F.count_if(decided).alias("decided"),
-        F.sum(F.when(tracked, F.col("sg_total"))).alias("gain"), F.count_if(tracked).alias("tracked"))
+        F.sum(F.when(tracked, F.col("sg_total"))).alias("gain"), F.count_if(tracked).alias("tracked"),
+        F.collect_list(F.struct(*[c for c in starts.columns if c not in ("player_id", "date")])).alias("starts"))
     before = Window.partitionBy("player_id").orderBy("date")
 
     def so_far(column: str, first: int) -> Column:
@@ -48,7 +49,9 @@ def with_record(starts: DataFrame, cut_rate: float) -> DataFrame:
         rate = (so_far("cuts", first) + PRIOR_STARTS * cut_rate) / (so_far("decided", first) + PRIOR_STARTS)
         features[f"{span}_cuts"] = F.ln((rate + 0.01) / (1.01 - rate))
         features[f"{span}_gain"] = so_far("gain", first) / (so_far("tracked", first) + PRIOR_STARTS)
-    return starts.join(days.select("player_id", "date", *[c.alias(n) for n, c in features.items()]), ["player_id", "date"])
+    # A day's starts travel with it, so the rows are dealt out by player once and not joined again.
+    return days.select("player_id", "date", "starts", *[c.alias(n) for n, c in features.items()]).select(
+        "player_id", "date", *features, F.inline("starts"))
 
 
 def build_cut_forecast(cleaned: DataFrame) -> DataFrame:
@@ -59,8 +62,8 @@ def build_cut_forecast(cleaned: DataFrame) -> DataFrame:
     earlier dates, so no result changes a forecast for its own day or before. Without an earlier
     season there are no rows; without a known cut in them every chance is 0.5.
     """
-    starts = cleaned.where("tournament_id is not null and player_id is not null and date is not null").select(
-        "season", "tournament_id", "player_id", "date", "no_cut", "made_cut", "sg_total")
+    starts = materialize(cleaned.where("tournament_id is not null and player_id is not null and date is not null").select(
+        "season", "tournament_id", "player_id", "date", "no_cut", "made_cut", "sg_total"))
     forecast = ["season", "tournament_id", "player_id", "made_cut"]
     with_cut = starts.where("no_cut = 0")
     latest = with_cut.agg(F.max("season")).first()[0]
@@ -72,8 +75,9 @@ def build_cut_forecast(cleaned: DataFrame) -> DataFrame:
     asked = with_record(starts, rate).where("no_cut = 0").where(F.col("season") == latest)
     if rate in (0.0, 1.0) or known[1] is None:
         return asked.select(*forecast, F.lit(float(rate)).alias("cut_probability"))
-    learnt = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        with_record(earlier, rate).where("no_cut = 0 and made_cut is not null"))
+    # Stored, because the regression reads it more than once.
+    records = materialize(with_record(earlier, rate).where("no_cut = 0 and made_cut is not null").select("made_cut", *FEATURES))
+    learnt = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(records)
     model = LogisticRegression(labelCol="made_cut", regParam=1e-4, maxIter=50).fit(learnt)
     score = sum((float(w) * F.col(name) for w, name in zip(model.coefficients, FEATURES)), F.lit(float(model.intercept)))
     chances = materialize(asked.select(*forecast, (1 / (1 + F.exp(-score))).alias("cut_probability")))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fairway.plans.forecast import build_cut_forecast
+from fairway.plans.forecast import build_cut_forecast, with_record
 from fairway.plans.golf import cleaned_results
 
 
@@ -37,6 +37,15 @@ def test_later_results_change_no_forecast(spark, sf0001):
     assert len(before) > 10 and until(other) == pytest.approx(before, abs=1e-12)
 
 
+def test_starts_are_dealt_out_once(spark, sf0001):
+    starts = cleaned_results(spark, sf0001).where("player_id is not null and date is not null").select(
+        "season", "tournament_id", "player_id", "date", "no_cut", "made_cut", "sg_total").localCheckpoint()
+    records = with_record(starts, 0.5)
+    assert records.count() == starts.count()
+    plan = records._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+
+
 def test_little_data(spark, sf0001):
     cleaned = cleaned_results(spark, sf0001)
     assert build_cut_forecast(cleaned.where("season = 2022")).collect() == []
