@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from fairway.operators.similarity import similar_texts
+from fairway.operators.similarity import similar_texts, texts_to_compare
 from fairway.plans import candidates, levels, uncertainty
 from fairway.sources.tables import player_results
 
@@ -34,6 +34,17 @@ def test_similar_texts_equal_all_pairs(spark):
         assert all(r.similarity == similarity(r.left_text, r.right_text) for r in got)
 
 
+def test_names_that_share_one_part_are_not_compared(spark):
+    # Made-up names: all share the first name, and a few differ in one letter only.
+    rng = random.Random(3)
+    names = ["maria " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(120)]
+    names += [n + "x" for n in names[:5]]
+    frame = spark.createDataFrame([(n,) for n in names], "text string")
+    got = {tuple(r) for r in texts_to_compare(frame, frame, 0.5).collect()}
+    assert {(a, b) for a in names for b in names if similarity(a, b) >= 0.5} <= got
+    assert len(got) < 3 * len(names)
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf001"])
 def test_candidates_equal_all_names(spark, scale, request):
     results = player_results(spark, request.getfixturevalue(scale)).select("tournament_id", "player_id", "player")
