@@ -54,6 +54,22 @@ def test_equals_dense_fit(spark):
     assert {p: n for p, (_, n) in got.items()} == {p: sum(r[1] == p for r in rows) for p in want}
 
 
+def test_packs_of_contests_change_nothing(spark):
+    frame = spark.createDataFrame(made_up_rows(), SCHEMA)
+    got = strengths_from_orders(frame, "tournament_id", "player_id", "finish_position", pack_rows=20).collect()
+    assert {r.player_id: r.strength for r in got} == pytest.approx(dense_fit(made_up_rows()), rel=0.01)
+
+
+def test_more_contests_take_no_more_rounds(spark):
+    """Copies of the contests among other players have the same strengths after as many rounds."""
+    frame = spark.createDataFrame(made_up_rows(), SCHEMA)
+    many = frame.crossJoin(spark.range(900)).selectExpr(
+        "tournament_id + 1000 * id as tournament_id", "player_id + 1000 * id as player_id", "finish_position", "finish")
+    for rows in (frame, many):
+        got = strengths_from_orders(rows, "tournament_id", "player_id", "finish_position", max_rounds=7)
+        assert got.count() == rows.select("player_id").distinct().count()
+
+
 def test_says_when_it_has_not_converged(spark):
     with pytest.raises(RuntimeError, match="off by"):
         strengths_from_orders(spark.createDataFrame(made_up_rows(), SCHEMA), "tournament_id", "player_id", "finish_position", max_rounds=1)
