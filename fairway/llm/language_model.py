@@ -9,12 +9,14 @@ alone. Every n-gram has its arc, however rare it is.
 No table of the automaton is built. Texts lie in pieces that one task can hold. Each piece
 sends its distinct n-grams, once each, to the tasks that add up their counts, and gets the
 totals back in the order in which it sent them. A word that every text has is thus one row
-a piece.
+a piece. N-grams of one length are counted after those of another, so that the disks hold
+the hashes of one length at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -154,13 +156,13 @@ def _from_steps(table: pa.Table) -> np.ndarray:
     return sums[1:] - np.repeat(sums[np.cumsum(sizes) - sizes], sizes)
 
 
-ASKED = ("shard int, length int, piece long, low array<int>, middle array<short>, high array<short>, "
+ASKED = ("shard int, piece long, low array<int>, middle array<short>, high array<short>, "
          "few array<tinyint>, more array<long>")
-TOTALS = "piece long, length int, shard int, few array<tinyint>, more array<long>, tokens long, different long"
+TOTALS = "piece long, shard int, few array<tinyint>, more array<long>, tokens long, different long"
 
 
-def _asked(order: int, shards: int):
-    """The n-grams of each piece and their counts in its training texts, dealt out by hash."""
+def _asked(length: int, shards: int):
+    """The n-grams of one length in each piece and their counts in its training texts, dealt out by hash."""
     bounds = np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,25 +171,21 @@ def _asked(order: int, shards: int):
                 rows = _unpacked(texts)
                 tokens = piece_tokens(rows)
                 learnt = rows.column("training").to_numpy(zero_copy_only=False)[tokens.row]
-                for length in range(1, order + 1):
-                    grams, ends, which = distinct_sequences(tokens, length)
-                    n = np.bincount(which, learnt[ends], len(grams)).astype(np.int64)
-                    offsets = np.concatenate([[0], np.searchsorted(grams, bounds), [len(grams)]]).astype(np.int32)
-                    shard = np.flatnonzero(np.diff(offsets)).astype(np.int32)
-                    starts = offsets[shard]
-                    ends_at = pa.array(np.append(starts, np.int32(len(grams))))
-                    lists = {name: pa.ListArray.from_arrays(ends_at, pa.array(np.ascontiguousarray(values)))
-                             for name, values in (_steps(grams, starts) | _split(n)).items()}
-                    yield pa.RecordBatch.from_pydict(
-                        {"shard": shard, "length": np.full(len(shard), length, np.int32),
-                         "piece": np.full(len(shard), piece), **lists})
+                grams, ends, which = distinct_sequences(tokens, length)
+                n = np.bincount(which, learnt[ends], len(grams)).astype(np.int64)
+                offsets = np.concatenate([[0], np.searchsorted(grams, bounds), [len(grams)]]).astype(np.int32)
+                shard = np.flatnonzero(np.diff(offsets)).astype(np.int32)
+                starts = offsets[shard]
+                ends_at = pa.array(np.append(starts, np.int32(len(grams))))
+                lists = {name: pa.ListArray.from_arrays(ends_at, pa.array(np.ascontiguousarray(values)))
+                         for name, values in (_steps(grams, starts) | _split(n)).items()}
+                yield pa.RecordBatch.from_pydict({"shard": shard, "piece": np.full(len(shard), piece), **lists})
 
     return ask
 
 
 def _totals(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
     """Counts over all pieces for each list of n-grams, and one row with sums over all n-grams."""
-    shard, length = [k.as_py() for k in key]
     different, which = np.unique(_from_steps(asked), return_inverse=True)
     n = np.bincount(which, _joined(asked), len(different)).astype(np.int64)
     sizes = asked.column("low").combine_chunks().value_lengths().to_numpy()
@@ -195,7 +193,7 @@ def _totals(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
     rows = asked.num_rows
     return pa.table({
         "piece": pa.array([*asked.column("piece").to_pylist(), None], pa.int64()),
-        "length": np.full(rows + 1, length, np.int32), "shard": np.full(rows + 1, shard, np.int32),
+        "shard": np.full(rows + 1, key[0].as_py(), np.int32),
         **{name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in _split(n[which]).items()},
         "tokens": pa.array([None] * rows + [int(n.sum())], pa.int64()),
         "different": pa.array([None] * rows + [int((n > 0).sum())], pa.int64())})
@@ -216,10 +214,13 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, failure:
                         F.coalesce(training, F.lit(False)).alias("training"))
     pieces = stored(texts.mapInArrow(_packed(piece_bytes), "piece long, texts binary"), "pieces")
     # As many shards as pieces: a shard has about as many n-grams to add up as a piece holds.
-    totals = stored(
-        pieces.mapInArrow(_asked(order, max(pieces.count(), 1)), ASKED)
-        .groupBy("shard", "length").applyInArrow(_totals, TOTALS), "totals")
-    n_tokens, n_words = totals.where("piece is null and length = 1").agg(
+    shards = max(pieces.count(), 1)
+    by_length = [
+        stored(pieces.mapInArrow(_asked(length, shards), ASKED).groupBy("shard").applyInArrow(_totals, TOTALS),
+               f"totals-{length}", drop_shuffles=True).withColumn("length", F.lit(length))
+        for length in range(1, order + 1)]
+    totals = reduce(DataFrame.union, by_length)
+    n_tokens, n_words = by_length[0].where("piece is null").agg(
         F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
 
     def score(piece: pa.Table, totals: pa.Table) -> pa.Table:

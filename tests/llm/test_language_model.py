@@ -1,9 +1,14 @@
 """The automaton against a plain left-to-right walk, and probabilities that add up."""
 
+import glob
 import math
+import os
 import random
 import re
+import tempfile
+import time
 from collections import Counter
+from contextlib import suppress
 
 import pytest
 
@@ -62,6 +67,31 @@ def test_equals_plain_walk(spark, piece_bytes):
         assert r.score == pytest.approx(want)
 
 
+def test_hashes_leave_the_disk_once_counted(spark):
+    """Shuffle files of the n-grams are many times the texts, so they may not wait for a garbage collection."""
+    local = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+
+    def shuffled():
+        found = {}
+        for path in glob.glob(f"{local}/blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path] = os.path.getsize(path)
+        return found
+
+    def left():
+        return sum(size for path, size in shuffled().items() if path not in before)
+
+    frame = spark.createDataFrame([(i, f"a b c{i}") for i in range(40)], "doc_id long, text string")
+    before = shuffled()
+    scored = score_texts(frame, frame.doc_id > 5, piece_bytes=60)
+    until = time.time() + 10
+    # The sums over all pieces, a few bytes a task, may still be there.
+    while left() >= 2000 and time.time() < until:
+        time.sleep(0.1)
+    assert left() < 2000
+    assert scored.count() == 40
+
+
 def test_empty_tables(spark):
     frame = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(frame, frame.doc_id > 5).first().n_known == 0
